@@ -17,6 +17,10 @@ from churnforge.operators.dedupe import latest_per_key
 
 DAILY_KEY = ["customer_id", "seat_id", "usage_date"]
 
+# Session minutes are summed as decimals (the value as written, to the microminute) so the
+# monthly mean rounds exactly rather than by the order of a floating-point sum.
+SESSION_DECIMAL = "decimal(24,6)"
+
 MONTHLY_COLUMNS = [
     "customer_id", "usage_month", "monthly_logins", "weekly_active_days", "avg_session_time",
     "features_used", "usage_growth_rate", "last_login_days_ago",
@@ -33,7 +37,7 @@ def daily_to_customer_days(daily: DataFrame) -> DataFrame:
     return daily.groupBy("customer_id", "usage_date").agg(
         F.sum("login_count").alias("logins"),
         F.sum("feature_usage_count").alias("features"),
-        F.sum("session_duration").alias("session_sum"),
+        F.sum(F.col("session_duration").cast(SESSION_DECIMAL)).alias("session_sum"),
         F.count("session_duration").alias("session_n"),
     )
 
@@ -55,7 +59,7 @@ def customer_days_to_months(days: DataFrame) -> DataFrame:
         "usage_month",
         F.col("monthly_logins").cast("long").alias("monthly_logins"),
         weekly.cast("double").alias("weekly_active_days"),
-        F.round(F.col("session_sum") / F.nullif(F.col("session_n"), F.lit(0)), 2).alias("avg_session_time"),
+        round_div(F.col("session_sum"), F.col("session_n"), 2, num_scale=6).cast("double").alias("avg_session_time"),
         F.col("features_used").cast("long").alias("features_used"),
     )
 

@@ -10,6 +10,7 @@ with reliable checkpoints in the folder the session names in
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
     Reads ``spark.checkpoint.dir`` (or the folder already set on the
-    SparkContext); a job that needs it fails clearly when neither is set.
+    SparkContext).  On a cluster a job that needs it fails clearly when
+    neither is set; a local-mode session gets a private folder instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,7 +29,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
+        # A single-machine session has no shared storage: a private folder of this process will do.
+        configured = tempfile.mkdtemp(prefix="churnforge-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
