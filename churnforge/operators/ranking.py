@@ -78,11 +78,12 @@ def rows_ranked_at_most(df: DataFrame, value: Column, n: int) -> DataFrame:
         F.count("__v").alias("__nonnull"),
     )
     joined = df.crossJoin(F.broadcast(cut))
-    # If the n-th value is null, only nulls qualify; fewer than n rows means all qualify.
+    # Nulls sort first, so the n-th value is null only when the top n hold no value at all; then
+    # only nulls qualify.  Fewer than n rows means every row qualifies.
     keep = (
         (F.col("__taken") < F.lit(n))
         | value.isNull()
-        | ((F.col("__nonnull") == F.col("__taken")) & (value >= F.col("__cut")))
+        | ((F.col("__nonnull") > 0) & (value >= F.col("__cut")))
     )
     return joined.filter(keep).drop("__cut", "__taken", "__nonnull")
 

@@ -16,16 +16,16 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_active_seats(usage_raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct active seats per customer and month (HLL sketch; exact for small counts)."""
-    active = usage_raw.filter(F.col("login_count") > 0)
-    return active.groupBy("customer_id", F.trunc("usage_date", "MM").alias("usage_month")).agg(
+    active_rows = usage_raw.filter(F.col("login_count") > 0)
+    return active_rows.groupBy("customer_id", F.trunc("usage_date", "MM").alias("usage_month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("seat_id", lg_k)).alias("active_seats")
     )
 
 
 def active_seat_sketches(usage_raw: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Mergeable seat sketches per customer and month, for incremental or rolled-up counts."""
-    active = usage_raw.filter(F.col("login_count") > 0)
-    return active.groupBy("customer_id", F.trunc("usage_date", "MM").alias("usage_month")).agg(
+    active_rows = usage_raw.filter(F.col("login_count") > 0)
+    return active_rows.groupBy("customer_id", F.trunc("usage_date", "MM").alias("usage_month")).agg(
         F.hll_sketch_agg("seat_id", lg_k).alias("seat_sketch")
     )
 

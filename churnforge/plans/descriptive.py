@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from churnforge.functions.numeric import mean_rounded, pct, round_div, round_half_away
 from churnforge.operators.ranking import with_ntile
 from churnforge.operators.shares import with_running_share, with_share_of_total
-from churnforge.plans.stats import CHURNED, churn_rate_by, count_if, exact_median, summary_stats
+from churnforge.plans.stats import churned, churn_rate_by, count_if, exact_median, summary_stats
 
 
 def churn_rate(clean: DataFrame) -> DataFrame:
     """Overall churn: total, churned and active customers and the churn rate in percent."""
-    agg = clean.agg(F.count(F.lit(1)).alias("total_customers"), count_if(CHURNED).alias("churned_customers"))
+    agg = clean.agg(F.count(F.lit(1)).alias("total_customers"), count_if(churned()).alias("churned_customers"))
     return agg.select(
         "total_customers",
         "churned_customers",
@@ -25,15 +25,15 @@ def churn_rate(clean: DataFrame) -> DataFrame:
 def cohort_churn(clean: DataFrame) -> DataFrame:
     """Churn rate of each monthly signup cohort."""
     grouped = clean.groupBy(F.trunc("signup_date", "MM").alias("signup_cohort")).agg(
-        F.count(F.lit(1)).alias("cohort_size"), count_if(CHURNED).alias("churned")
+        F.count(F.lit(1)).alias("cohort_size"), count_if(churned()).alias("churned")
     )
     return grouped.withColumn("cohort_churn_rate_pct", pct(F.col("churned"), F.col("cohort_size")))
 
 
 def churn_by_month(dim: DataFrame) -> DataFrame:
     """Customers lost in each calendar month."""
-    churned = dim.filter(F.col("churn_date").isNotNull() & (F.col("customer_status") == "Churned"))
-    return churned.groupBy(F.trunc("churn_date", "MM").alias("churn_month")).agg(
+    churned_rows = dim.filter(F.col("churn_date").isNotNull() & (F.col("customer_status") == "Churned"))
+    return churned_rows.groupBy(F.trunc("churn_date", "MM").alias("churn_month")).agg(
         F.count(F.lit(1)).alias("customers_churned")
     )
 
@@ -83,7 +83,7 @@ def arpu_band_by_status(clean: DataFrame) -> DataFrame:
 
 def lost_mrr_by_contract(clean: DataFrame) -> DataFrame:
     """Churned customers, total and average revenue lost per contract type."""
-    return clean.filter(CHURNED).groupBy("contract_type").agg(
+    return clean.filter(churned()).groupBy("contract_type").agg(
         F.count(F.lit(1)).alias("churned_customers"),
         F.sum("arpu").cast("decimal(22,2)").alias("total_lost_mrr"),
         mean_rounded(F.col("arpu"), 2, num_scale=2).alias("avg_arpu_lost"),
@@ -92,7 +92,7 @@ def lost_mrr_by_contract(clean: DataFrame) -> DataFrame:
 
 def tenure_at_churn_distribution(clean: DataFrame) -> DataFrame:
     """Churned customers per tenure bucket with share and cumulative share (buckets by smallest tenure)."""
-    grouped = clean.filter(CHURNED).groupBy("tenure_bucket").agg(
+    grouped = clean.filter(churned()).groupBy("tenure_bucket").agg(
         F.count(F.lit(1)).alias("churned_customers"), F.min("tenure_months").alias("__min_tenure")
     )
     shared = with_share_of_total(grouped, "churned_customers", "pct_of_all_churn")
@@ -104,8 +104,8 @@ def tenure_at_churn_distribution(clean: DataFrame) -> DataFrame:
 
 def tenure_at_churn_summary(clean: DataFrame) -> DataFrame:
     """Average and median tenure at churn, one decimal."""
-    churned = clean.filter(CHURNED)
-    return churned.agg(
+    churned_rows = clean.filter(churned())
+    return churned_rows.agg(
         mean_rounded(F.col("tenure_months"), 1, precision=10).alias("avg_tenure_at_churn"),
         exact_median(F.col("tenure_months"), 0, 1, 10).alias("median_tenure_at_churn"),
     )
@@ -113,8 +113,8 @@ def tenure_at_churn_summary(clean: DataFrame) -> DataFrame:
 
 def early_churn_share(clean: DataFrame) -> DataFrame:
     """Churned within six months of tenure and their share of all churn."""
-    churned = clean.filter(CHURNED)
-    agg = churned.agg(count_if(F.col("tenure_months") <= 6).alias("churned_within_6mo"), F.count(F.lit(1)).alias("total_churned"))
+    churned_rows = clean.filter(churned())
+    agg = churned_rows.agg(count_if(F.col("tenure_months") <= 6).alias("churned_within_6mo"), F.count(F.lit(1)).alias("total_churned"))
     return agg.withColumn("pct_early_churn", pct(F.col("churned_within_6mo"), F.col("total_churned")))
 
 
@@ -182,7 +182,7 @@ def churn_by_fee_bucket(clean: DataFrame) -> DataFrame:
 
 def early_churn_by_month(clean: DataFrame) -> DataFrame:
     """Churned customers per tenure month within the first six months, share among early churners."""
-    early = clean.filter(CHURNED & (F.col("tenure_months") <= 6))
+    early = clean.filter(churned() & (F.col("tenure_months") <= 6))
     grouped = early.groupBy(F.col("tenure_months").alias("tenure_month")).agg(F.count(F.lit(1)).alias("churned_customers"))
     return with_share_of_total(grouped, "churned_customers", "pct_of_total_churn")
 

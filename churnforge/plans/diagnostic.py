@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from churnforge.functions.dates import calendar_month_diff, months_part_of_age
 from churnforge.functions.numeric import mean_rounded, pct, round_div
 from churnforge.operators.shares import with_share_of_total
-from churnforge.plans.stats import CHURNED, count_if, exact_median
+from churnforge.plans.stats import churned, count_if, exact_median
 
-FAILED = F.col("status") == "Failed"
+def failed() -> F.Column:
+    """Payment attempt status is Failed."""
+    return F.col("status") == "Failed"
 
 
 def _status(clean: DataFrame) -> DataFrame:
@@ -33,15 +35,15 @@ def engagement_by_status(clean_engaged: DataFrame) -> DataFrame:
 
 def earliest_band_profile(clean_engaged: DataFrame) -> DataFrame:
     """Profile of churned customers in the two tenure bands where churn starts earliest."""
-    churned = clean_engaged.filter(CHURNED)
+    churned_rows = clean_engaged.filter(churned())
     bands = (
-        churned.filter(F.col("tenure_at_churn").isNotNull())
+        churned_rows.filter(F.col("tenure_at_churn").isNotNull())
         .groupBy("tenure_band").agg(F.min("tenure_at_churn").alias("__first"))
         .orderBy(F.col("__first").asc(), F.col("tenure_band").asc_nulls_last())
         .limit(2)
         .select("tenure_band")
     )
-    chosen = churned.join(F.broadcast(bands), "tenure_band", "left_semi")
+    chosen = churned_rows.join(F.broadcast(bands), "tenure_band", "left_semi")
     return chosen.groupBy("tenure_band").agg(
         F.count(F.lit(1)).alias("churned"),
         mean_rounded(F.col("engagement_score"), 2, num_scale=2, precision=10).alias("avg_engagement_score_churned"),
@@ -154,8 +156,8 @@ def ticket_stats_by_status(tickets: DataFrame, clean: DataFrame) -> DataFrame:
 
 def churned_complaint_themes(tickets: DataFrame, clean: DataFrame, themes: DataFrame) -> DataFrame:
     """Themes of churned customers' tickets with counts and share."""
-    churned = clean.filter(CHURNED).select("customer_id")
-    themed = tickets.filter(F.col("theme_id").isNotNull()).join(churned, "customer_id", "left_semi")
+    churned_rows = clean.filter(churned()).select("customer_id")
+    themed = tickets.filter(F.col("theme_id").isNotNull()).join(churned_rows, "customer_id", "left_semi")
     grouped = themed.join(themes.select("theme_id", "theme_name"), "theme_id").groupBy("theme_name").agg(
         F.count(F.lit(1)).alias("ticket_count")
     )
@@ -178,7 +180,7 @@ def theme_churn_rank(tickets: DataFrame, clean: DataFrame, themes: DataFrame) ->
     joined = tickets.filter(F.col("theme_id").isNotNull()).join(_status(clean), "customer_id")
     agg = joined.groupBy("theme_id").agg(
         F.count_distinct("customer_id").alias("customers_with_ticket_type"),
-        F.count_distinct(F.when(CHURNED, F.col("customer_id"))).alias("of_which_churned"),
+        F.count_distinct(F.when(churned(), F.col("customer_id"))).alias("of_which_churned"),
     )
     rate = F.col("of_which_churned") / F.col("customers_with_ticket_type")
     ranked = agg.withColumn("__rate", rate).join(themes, "theme_id")
@@ -198,7 +200,7 @@ def location_ticket_profile(clean: DataFrame, tickets: DataFrame, min_customers:
     loc = base.groupBy("country", "city").agg(
         F.count(F.lit(1)).alias("customer_count"),
         F.coalesce(F.sum("__tickets"), F.lit(0)).cast("long").alias("total_tickets"),
-        count_if(CHURNED).alias("__churned"),
+        count_if(churned()).alias("__churned"),
     ).filter(F.col("customer_count") >= min_customers)
     typed = tickets.filter(F.col("complaint_type").isNotNull()).join(
         clean.select("customer_id", "country", "city"), "customer_id"
@@ -221,7 +223,7 @@ def location_ticket_profile(clean: DataFrame, tickets: DataFrame, min_customers:
 def payment_failure_rate_by_status(payments: DataFrame, clean: DataFrame) -> DataFrame:
     """Attempt failure rate of churned vs active customers."""
     agg = payments.join(_status(clean), "customer_id").groupBy("customer_status").agg(
-        F.count(F.lit(1)).alias("total_attempts"), count_if(FAILED).alias("failed_attempts")
+        F.count(F.lit(1)).alias("total_attempts"), count_if(failed()).alias("failed_attempts")
     )
     return agg.withColumn("failure_rate_pct", pct(F.col("failed_attempts"), F.col("total_attempts")))
 
@@ -237,7 +239,7 @@ FAILURE_WINDOW_OLDEST = "4. 180+ days before"
 
 def failure_timing_windows(payments: DataFrame, dim: DataFrame) -> DataFrame:
     """Failed payments of churned customers by how long before churn they happened."""
-    joined = payments.filter(FAILED).join(_churned_dim(dim), "customer_id")
+    joined = payments.filter(failed()).join(_churned_dim(dim), "customer_id")
     d = F.datediff(F.col("churn_date"), F.col("payment_date"))
     label = None
     for bound, name in FAILURE_WINDOWS:
@@ -255,9 +257,9 @@ def failure_contribution_by_status(payments: DataFrame, clean: DataFrame) -> Dat
     """Attempts, failures and share of paying customers with any failure, by status."""
     agg = payments.join(_status(clean), "customer_id").groupBy("customer_status").agg(
         F.count(F.lit(1)).alias("total_payment_attempts"),
-        count_if(FAILED).alias("failed_attempts"),
+        count_if(failed()).alias("failed_attempts"),
         F.count_distinct("customer_id").alias("distinct_customers"),
-        F.count_distinct(F.when(FAILED, F.col("customer_id"))).alias("customers_with_at_least_one_failure"),
+        F.count_distinct(F.when(failed(), F.col("customer_id"))).alias("customers_with_at_least_one_failure"),
     )
     return agg.select(
         "customer_status", "total_payment_attempts", "failed_attempts",
@@ -269,9 +271,9 @@ def failure_contribution_by_status(payments: DataFrame, clean: DataFrame) -> Dat
 
 def last_failure_to_churn(payments: DataFrame, dim: DataFrame) -> DataFrame:
     """Days from each churned customer's last failed payment to churn."""
-    churned = dim.filter(F.col("churn") == 1).select("customer_id", "churn_date")
-    last = payments.filter(FAILED).groupBy("customer_id").agg(F.max("payment_date").alias("last_failed_payment_date"))
-    joined = last.join(churned, "customer_id")
+    churned_rows = dim.filter(F.col("churn") == 1).select("customer_id", "churn_date")
+    last = payments.filter(failed()).groupBy("customer_id").agg(F.max("payment_date").alias("last_failed_payment_date"))
+    joined = last.join(churned_rows, "customer_id")
     return joined.select(
         "customer_id", "last_failed_payment_date", "churn_date",
         F.datediff(F.col("churn_date"), F.col("last_failed_payment_date")).alias("days_between_failure_and_churn"),
@@ -280,13 +282,13 @@ def last_failure_to_churn(payments: DataFrame, dim: DataFrame) -> DataFrame:
 
 def late_failure_share(payments: DataFrame, dim: DataFrame) -> DataFrame:
     """Share of churned customers with a failed payment in the 30 days up to churn."""
-    churned = dim.filter(F.col("churn") == 1).select("customer_id", "churn_date")
+    churned_rows = dim.filter(F.col("churn") == 1).select("customer_id", "churn_date")
     late = (
-        payments.filter(FAILED).join(churned, "customer_id")
+        payments.filter(failed()).join(churned_rows, "customer_id")
         .filter(F.col("payment_date").between(F.date_sub(F.col("churn_date"), 30), F.col("churn_date")))
         .select("customer_id").distinct()
     )
-    total = churned.agg(F.count(F.lit(1)).alias("total_churned"))
+    total = churned_rows.agg(F.count(F.lit(1)).alias("total_churned"))
     with_late = late.agg(F.count(F.lit(1)).alias("churned_with_late_failure"))
     return total.crossJoin(with_late).withColumn(
         "pct_churned_with_late_payment_failure", pct(F.col("churned_with_late_failure"), F.col("total_churned"))
@@ -306,8 +308,8 @@ def survey_scores_by_status(surveys: DataFrame, clean: DataFrame) -> DataFrame:
 
 def survey_response_mix_churned(surveys: DataFrame, clean: DataFrame) -> DataFrame:
     """Mix of survey response labels of churned customers."""
-    churned = clean.filter(CHURNED).select("customer_id")
-    grouped = surveys.join(churned, "customer_id", "left_semi").groupBy("survey_response").agg(
+    churned_rows = clean.filter(churned()).select("customer_id")
+    grouped = surveys.join(churned_rows, "customer_id", "left_semi").groupBy("survey_response").agg(
         F.count(F.lit(1)).alias("responses")
     )
     return with_share_of_total(grouped, "responses", "pct_of_churned_responses")
@@ -315,9 +317,9 @@ def survey_response_mix_churned(surveys: DataFrame, clean: DataFrame) -> DataFra
 
 def last_survey_to_churn(surveys: DataFrame, dim: DataFrame) -> DataFrame:
     """Days from each churned customer's last survey answer to churn."""
-    churned = dim.filter(F.col("churn") == 1).select("customer_id", "churn_date")
+    churned_rows = dim.filter(F.col("churn") == 1).select("customer_id", "churn_date")
     last = surveys.groupBy("customer_id").agg(F.max("survey_date").alias("last_survey_date"))
-    return last.join(churned, "customer_id").select(
+    return last.join(churned_rows, "customer_id").select(
         "customer_id", "last_survey_date", "churn_date",
         F.datediff(F.col("churn_date"), F.col("last_survey_date")).alias("days_between_survey_and_churn"),
     )
@@ -341,12 +343,12 @@ def _mean_gap(col: str, scale: int) -> tuple[F.Column, F.Column, F.Column]:
     sc, nc = F.sum(F.when(F.col("churn") == 1, c)), F.count(F.when(F.col("churn") == 1, c))
     sr, nr = F.sum(F.when(F.col("churn") == 0, c)), F.count(F.when(F.col("churn") == 0, c))
     unit = 10**scale
-    churned = round_div(sc, nc, 2, num_scale=scale)
+    churned_rows = round_div(sc, nc, 2, num_scale=scale)
     retained = round_div(sr, nr, 2, num_scale=scale)
     # sc/nc - sr/nr = (sc*nr - sr*nc) / (nc*nr)
     num = ((sc * F.lit(unit)).cast("decimal(38,0)") * nr - (sr * F.lit(unit)).cast("decimal(38,0)") * nc)
     gap = round_div(num, nc * nr * F.lit(unit), 2)
-    return churned, retained, gap
+    return churned_rows, retained, gap
 
 
 def churn_driver_gaps(clean_engaged: DataFrame, payments: DataFrame) -> DataFrame:

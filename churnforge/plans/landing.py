@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from churnforge.operators.dedupe import latest_per_key
 
-# Value rules of a landed subscriber row: (rule name, condition that breaks it).
-# A null value breaks no rule (comparisons with null are not true).
-LANDING_RULES = [
-    ("age", ~F.col("age").between(18, 90)),
-    ("csat", ~F.col("csat_score").between(1, 5)),
-    ("tenure", F.col("tenure_months") < 0),
-    ("monthly_fee", F.col("monthly_fee") < 0),
-    ("total_revenue", F.col("total_revenue") < 0),
-    ("payment_failures", F.col("payment_failures") < 0),
-    ("support_tickets", F.col("support_tickets") < 0),
-]
+def landing_rules() -> list[tuple[str, F.Column]]:
+    """Value rules of a landed subscriber row: (rule name, condition that breaks it).
+
+    A null value breaks no rule (comparisons with null are not true).
+    """
+    return [
+        ("age", ~F.col("age").between(18, 90)),
+        ("csat", ~F.col("csat_score").between(1, 5)),
+        ("tenure", F.col("tenure_months") < 0),
+        ("monthly_fee", F.col("monthly_fee") < 0),
+        ("total_revenue", F.col("total_revenue") < 0),
+        ("payment_failures", F.col("payment_failures") < 0),
+        ("support_tickets", F.col("support_tickets") < 0),
+    ]
 
 
 def broken_rules(rules) -> F.Column:
@@ -32,6 +35,6 @@ def land_subscriber_extract(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     also appear in ``quarantine`` with a ``broken_rules`` column.
     """
     current = latest_per_key(raw, ["customer_id"], ["extracted_at"])
-    flagged = current.withColumn("broken_rules", broken_rules(LANDING_RULES))
+    flagged = current.withColumn("broken_rules", broken_rules(landing_rules()))
     quarantine = flagged.filter(F.col("broken_rules") != "")
     return current, quarantine

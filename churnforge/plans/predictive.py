@@ -14,7 +14,9 @@ PREDICTION_COLUMNS = [
     "customer_id", "prediction_id", "scored_at", "churn_probability_30d", "churn_probability_60d",
     "churn_probability_90d", "predicted_risk_tier", "model_version", "top_features",
 ]
-ACTIVE = F.col("customer_status") == "Active"
+def active() -> F.Column:
+    """Customer status is Active."""
+    return F.col("customer_status") == "Active"
 
 
 def latest_churn_predictions(predictions: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def latest_churn_predictions(predictions: DataFrame) -> DataFrame:
 
 def scored_active(clean: DataFrame, latest: DataFrame) -> DataFrame:
     """Active customers with their latest score (inner join: unscored customers drop out)."""
-    return clean.filter(ACTIVE).join(latest.drop("customer_status"), "customer_id")
+    return clean.filter(active()).join(latest.drop("customer_status"), "customer_id")
 
 
 def top_predicted_churners(latest: DataFrame, clean: DataFrame, k: int = 200) -> DataFrame:
@@ -57,7 +59,7 @@ def leading_model_features(predictions: DataFrame) -> DataFrame:
 def model_vs_composite_rank(latest_snapshot: DataFrame, latest: DataFrame, k: int = 100) -> DataFrame:
     """Model probability rank against composite risk rank for active scored customers; top k by probability."""
     members = (
-        latest_snapshot.filter(ACTIVE).select("customer_id", "composite_risk_score")
+        latest_snapshot.filter(active()).select("customer_id", "composite_risk_score")
         .join(latest.select("customer_id", "churn_probability_90d"), "customer_id")
     )
     top = rank_within_top(
@@ -89,8 +91,8 @@ def predicted_risk_by_segment_contract(clean_engaged: DataFrame, latest: DataFra
 def prediction_coverage(clean: DataFrame, predictions: DataFrame) -> DataFrame:
     """Active customers, scored customers and their score rows per rule tier, plus an 'ALL' row."""
     per_customer = predictions.groupBy("customer_id").agg(F.count(F.lit(1)).alias("__rows"))
-    active = clean.filter(ACTIVE).select("customer_id", "risk_tier").join(per_customer, "customer_id", "left")
-    rolled = active.rollup("risk_tier").agg(
+    active_rows = clean.filter(active()).select("customer_id", "risk_tier").join(per_customer, "customer_id", "left")
+    rolled = active_rows.rollup("risk_tier").agg(
         F.grouping("risk_tier").alias("__total"),
         F.count(F.lit(1)).alias("active_customers"),
         count_if(F.col("__rows") > 0).alias("scored_customers"),

@@ -12,9 +12,11 @@ from churnforge.functions.numeric import pct, round_div
 from churnforge.operators.ranking import rank_within_top, rows_ranked_at_most
 from churnforge.plans.predictive import scored_active
 from churnforge.plans.snapshot import AS_OF
-from churnforge.plans.stats import CHURNED, count_if
+from churnforge.plans.stats import churned, count_if
 
-ACTIVE = F.col("customer_status") == "Active"
+def active() -> F.Column:
+    """Customer status is Active."""
+    return F.col("customer_status") == "Active"
 
 # Interventions per driver; the relative gap decides their priority.
 ENGAGEMENT_INTERVENTION = ("Engagement score", "Customer Retention Engagement Programs")
@@ -79,7 +81,7 @@ def early_tenure_triggers(clean_engaged: DataFrame, payments: DataFrame, max_ten
         F.sum("csat_score").alias("__csat_sum"), F.count("csat_score").alias("__csat_n"),
     )
     failed = payments.filter(F.col("status") == "Failed").select("customer_id").distinct().withColumn("__failed", F.lit(1))
-    early = clean_engaged.filter(ACTIVE & (F.col("tenure_months") <= max_tenure))
+    early = clean_engaged.filter(active() & (F.col("tenure_months") <= max_tenure))
     joined = early.join(failed, "customer_id", "left").crossJoin(F.broadcast(means))
     has_failed = F.coalesce(F.col("__failed"), F.lit(0))
     # score < mean  <=>  score * n < sum, exactly.
@@ -168,7 +170,7 @@ def theme_playbook(tickets: DataFrame, clean: DataFrame, themes: DataFrame, min_
     agg = themed.groupBy("theme_name").agg(
         F.count_distinct("customer_id").alias("customers_affected"),
         F.count(F.lit(1)).alias("total_tickets"),
-        F.count_distinct(F.when(CHURNED, F.col("customer_id"))).alias("churned_customers_affected"),
+        F.count_distinct(F.when(churned(), F.col("customer_id"))).alias("churned_customers_affected"),
     )
     baseline = clean.agg(pct(count_if(F.col("churn") == 1), F.count(F.lit(1))).alias("baseline_churn_rate"))
     joined = agg.withColumn(
@@ -208,19 +210,19 @@ def tickets_last_90_days(clean: DataFrame, tickets: DataFrame, as_of: dt.date =
 def early_warning_cutoffs(clean_engaged: DataFrame, tickets: DataFrame, as_of: dt.date = AS_OF,
                           lift: Decimal = Decimal("1.5"), min_n: int = 20) -> DataFrame:
     """Data-driven engagement and 90-day ticket cut-offs where churn reaches lift x baseline."""
-    baseline = clean_engaged.agg(pct(count_if(CHURNED), F.count(F.lit(1))).alias("overall_churn_rate_pct"))
+    baseline = clean_engaged.agg(pct(count_if(churned()), F.count(F.lit(1))).alias("overall_churn_rate_pct"))
     threshold = F.col("overall_churn_rate_pct") * F.lit(lift)
 
     bins = clean_engaged.filter(F.col("engagement_score").isNotNull()).groupBy(
         engagement_bin(F.col("engagement_score")).alias("bin")
-    ).agg(pct(count_if(CHURNED), F.count(F.lit(1))).alias("rate"))
+    ).agg(pct(count_if(churned()), F.count(F.lit(1))).alias("rate"))
     eng_cut = bins.crossJoin(F.broadcast(baseline)).filter(F.col("rate") >= threshold).agg(
         (F.max("bin") * 10).cast("int").alias("engagement_score_cutoff")
     )
 
     counts = tickets_last_90_days(clean_engaged, tickets, as_of)
     ticket_bins = counts.groupBy("tickets_90d").agg(
-        F.count(F.lit(1)).alias("customers"), pct(count_if(CHURNED), F.count(F.lit(1))).alias("rate")
+        F.count(F.lit(1)).alias("customers"), pct(count_if(churned()), F.count(F.lit(1))).alias("rate")
     )
     ticket_cut = ticket_bins.crossJoin(F.broadcast(baseline)).filter(
         (F.col("rate") >= threshold) & (F.col("customers") >= min_n)
@@ -253,7 +255,7 @@ def early_warning_actions(clean_engaged: DataFrame, tickets: DataFrame, latest:
     cutoffs = early_warning_cutoffs(clean_engaged, tickets, as_of, lift, min_n)
     counts = tickets_last_90_days(clean_engaged, tickets, as_of).select("customer_id", "tickets_90d")
     signals = (
-        clean_engaged.filter(ACTIVE).select("customer_id", "engagement_score", "arpu", "risk_tier")
+        clean_engaged.filter(active()).select("customer_id", "engagement_score", "arpu", "risk_tier")
         .join(counts, "customer_id")
         .join(latest.select("customer_id", "churn_probability_90d", "predicted_risk_tier"), "customer_id", "left")
         .crossJoin(F.broadcast(cutoffs))

@@ -89,19 +89,20 @@ def profile_categorical_values(raw: DataFrame) -> DataFrame:
     return exploded.groupBy("column_name", "raw_value", "normalised_value").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# Impossible extract values: (rule name, condition); nulls break nothing.
-RANGE_RULES = [
-    ("age", ~F.col("age").between(18, 90)),
-    ("tenure", F.col("tenure_months") < 0),
-    ("csat", ~F.col("csat_score").between(1, 5)),
-    ("logins", F.col("monthly_logins") < 0),
-    ("active_days", F.col("weekly_active_days") < 0),
-]
+def range_rules() -> list[tuple[str, F.Column]]:
+    """Impossible extract values: (rule name, condition); nulls break nothing."""
+    return [
+        ("age", ~F.col("age").between(18, 90)),
+        ("tenure", F.col("tenure_months") < 0),
+        ("csat", ~F.col("csat_score").between(1, 5)),
+        ("logins", F.col("monthly_logins") < 0),
+        ("active_days", F.col("weekly_active_days") < 0),
+    ]
 
 
 def check_value_ranges(raw: DataFrame) -> DataFrame:
     """Extract rows (exact copies once) holding impossible values, with the rules they break."""
-    rows = raw.dropDuplicates(["customer_id", "extracted_at"]).withColumn("broken_rules", broken_rules(RANGE_RULES))
+    rows = raw.dropDuplicates(["customer_id", "extracted_at"]).withColumn("broken_rules", broken_rules(range_rules()))
     return rows.filter(F.col("broken_rules") != "").select(
         "customer_id", "extracted_at", "age", "tenure_months", "csat_score", "monthly_logins",
         "weekly_active_days", "broken_rules",

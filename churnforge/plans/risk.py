@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from churnforge.functions.numeric import mean_rounded, pct, round_div, round_half_away
 from churnforge.operators.ranking import rank_within_top, with_ntile
 from churnforge.operators.shares import with_share_of_total, with_totals
-from churnforge.plans.stats import CHURNED, count_if
+from churnforge.plans.stats import churned, count_if
 
-ACTIVE = F.col("customer_status") == "Active"
+def active() -> F.Column:
+    """Customer status is Active."""
+    return F.col("customer_status") == "Active"
 
 
 def monthly_churn_trend(snapshot: DataFrame) -> DataFrame:
     """Churned share of snapshot rows per month, quarter, 3-month moving average and month-over-month change."""
     monthly = snapshot.groupBy("snapshot_month").agg(
-        F.count(F.lit(1)).alias("total_customers"), count_if(CHURNED).alias("churned_customers")
+        F.count(F.lit(1)).alias("total_customers"), count_if(churned()).alias("churned_customers")
     )
     rate = F.lit(100.0) * F.col("churned_customers") / F.col("total_customers")
     # One row per calendar month: the windows run over the grouped months only.
@@ -80,8 +82,8 @@ def snapshot_status_summary(snapshot: DataFrame) -> DataFrame:
     agg = snapshot.groupBy("risk_tier").agg(
         F.count(F.lit(1)).alias("snapshot_rows"),
         F.count_distinct("customer_id").alias("distinct_customers"),
-        count_if(CHURNED).alias("churned_rows"),
-        F.count_distinct(F.when(CHURNED, F.col("customer_id"))).alias("churned_customers"),
+        count_if(churned()).alias("churned_rows"),
+        F.count_distinct(F.when(churned(), F.col("customer_id"))).alias("churned_customers"),
         mean_rounded(F.col("composite_risk_score"), 2, num_scale=2, precision=10).alias("avg_score"),
     )
     return agg.select(
@@ -92,9 +94,9 @@ def snapshot_status_summary(snapshot: DataFrame) -> DataFrame:
 
 def top_risky_active(latest_snapshot: DataFrame, k: int = 100) -> DataFrame:
     """The k active customers with the highest composite score in their latest snapshot month."""
-    active = latest_snapshot.filter(ACTIVE)
+    active_rows = latest_snapshot.filter(active())
     top = rank_within_top(
-        active, k, [F.col("composite_risk_score").desc_nulls_last()], [F.col("customer_id").asc()], "risk_rank"
+        active_rows, k, [F.col("composite_risk_score").desc_nulls_last()], [F.col("customer_id").asc()], "risk_rank"
     )
     return top.select(
         "customer_id", "snapshot_month", "composite_risk_score", "risk_tier", "engagement_score_current",
@@ -104,8 +106,8 @@ def top_risky_active(latest_snapshot: DataFrame, k: int = 100) -> DataFrame:
 
 def mrr_by_risk_tier(latest_snapshot: DataFrame, clean: DataFrame) -> DataFrame:
     """Active monthly recurring revenue by the tier of each customer's latest snapshot."""
-    active = latest_snapshot.filter(ACTIVE).select("customer_id", "risk_tier")
-    joined = active.join(clean.select("customer_id", "monthly_fee"), "customer_id")
+    active_rows = latest_snapshot.filter(active()).select("customer_id", "risk_tier")
+    joined = active_rows.join(clean.select("customer_id", "monthly_fee"), "customer_id")
     grouped = joined.groupBy("risk_tier").agg(
         F.count(F.lit(1)).alias("active_customers"), F.sum("monthly_fee").cast("long").alias("mrr_in_tier")
     )
@@ -115,7 +117,7 @@ def mrr_by_risk_tier(latest_snapshot: DataFrame, clean: DataFrame) -> DataFrame:
 def risk_concentration_deciles(snapshot: DataFrame) -> DataFrame:
     """Share of composite risk held by each decile of active customers in the latest month."""
     latest = snapshot.agg(F.max("snapshot_month").alias("__latest"))
-    rows = snapshot.join(F.broadcast(latest), F.col("snapshot_month") == F.col("__latest")).filter(ACTIVE)
+    rows = snapshot.join(F.broadcast(latest), F.col("snapshot_month") == F.col("__latest")).filter(active())
     order = [F.col("composite_risk_score").desc_nulls_last(), F.col("customer_id").asc()]
     ranked = with_ntile(rows.select("customer_id", "composite_risk_score"), order, 10, "risk_decile")
     deciles = ranked.groupBy("risk_decile").agg(
@@ -151,7 +153,7 @@ def active_tenure_windows(clean: DataFrame) -> DataFrame:
         cond = days.between(lo, hi)
         label = F.when(cond, name) if label is None else label.when(cond, name)
     label = label.otherwise(TENURE_WINDOW_REST)
-    agg = clean.filter(ACTIVE).groupBy(label.alias("tenure_window")).agg(
+    agg = clean.filter(active()).groupBy(label.alias("tenure_window")).agg(
         F.count(F.lit(1)).alias("active_customers_in_window"),
         count_if(F.col("risk_tier") == "High").alias("high_risk_count"),
     )
@@ -162,9 +164,9 @@ def revenue_at_risk(clean: DataFrame) -> DataFrame:
     """Monthly and annual revenue expected to be lost from active High-tier customers."""
     high = F.col("risk_tier") == "High"
     agg = clean.agg(
-        count_if(high & ACTIVE).alias("high_risk_active_customers"),
-        F.coalesce(F.sum(F.when(high & ACTIVE, F.col("monthly_fee"))), F.lit(0)).cast("long").alias("current_mrr_at_risk"),
-        count_if(high & CHURNED).alias("__high_churned"),
+        count_if(high & active()).alias("high_risk_active_customers"),
+        F.coalesce(F.sum(F.when(high & active(), F.col("monthly_fee"))), F.lit(0)).cast("long").alias("current_mrr_at_risk"),
+        count_if(high & churned()).alias("__high_churned"),
         count_if(high).alias("__high"),
     )
     rate = round_div(F.col("__high_churned"), F.col("__high"), 4, precision=10)
@@ -181,7 +183,7 @@ def revenue_at_risk(clean: DataFrame) -> DataFrame:
 
 def segment_overrepresentation(clean: DataFrame, min_n: int = 15) -> DataFrame:
     """Segment x contract x country groups of active customers with High-tier and base shares."""
-    grouped = clean.filter(ACTIVE).groupBy("customer_segment", "contract_type", "country").agg(
+    grouped = clean.filter(active()).groupBy("customer_segment", "contract_type", "country").agg(
         F.count(F.lit(1)).alias("active_customers"),
         count_if(F.col("risk_tier") == "High").alias("high_risk_customers"),
     ).filter(F.col("active_customers") >= min_n)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from churnforge.functions.numeric import mean_rounded, pct, round_half_away
 
-CHURNED = F.col("customer_status") == "Churned"
+def churned() -> Column:
+    """Customer status is Churned."""
+    return F.col("customer_status") == "Churned"
 
 
 def count_if(cond: Column) -> Column:
@@ -29,8 +31,8 @@ def exact_median(col: Column, scale: int = 0, out_scale: int = 2, precision: int
     return F.round(value, out_scale).cast(f"decimal({precision},{out_scale})")
 
 
-def churn_counts(churned: Column = CHURNED) -> list[Column]:
-    return [F.count(F.lit(1)).alias("total_customers"), count_if(churned).alias("churned")]
+def churn_counts() -> list[Column]:
+    return [F.count(F.lit(1)).alias("total_customers"), count_if(churned()).alias("churned")]
 
 
 def churn_rate_by(clean: DataFrame, cols: list[str]) -> DataFrame:

@@ -88,7 +88,7 @@ def engagement_score_expr() -> F.Column:
     Capped terms skip a null input (count as 100); a null recency gives 0.
     """
     logins = F.coalesce(F.least(F.lit(100), F.col("monthly_logins") * 5), F.lit(100)).cast("decimal(20,2)")
-    active = F.coalesce(
+    active_rows = F.coalesce(
         F.least(F.lit(100).cast("decimal(20,2)"), F.col("weekly_active_days").cast("decimal(10,2)") * F.lit(143) / F.lit(10)),
         F.lit(100),
     ).cast("decimal(20,4)")
@@ -98,7 +98,7 @@ def engagement_score_expr() -> F.Column:
     ).cast("decimal(20,2)")
     recency = F.coalesce(F.greatest(F.lit(0), F.lit(100) - F.col("last_login_days_ago") * 3), F.lit(0)).cast("decimal(20,2)")
     raw = (
-        logins * F.lit(30) + active * F.lit(20) + features * F.lit(20) + session * F.lit(15) + recency * F.lit(15)
+        logins * F.lit(30) + active_rows * F.lit(20) + features * F.lit(20) + session * F.lit(15) + recency * F.lit(15)
     ) / F.lit(100)
     clamped = F.least(F.lit(100).cast("decimal(20,4)"), F.greatest(F.lit(0).cast("decimal(20,4)"), raw.cast("decimal(20,4)")))
     return F.round(clamped, 2).cast("decimal(6,2)")

@@ -4,11 +4,24 @@ Raw feeds are always read under these schemas, never by inference, so a
 changed upstream type fails loudly or is reported by ``check_schema_contract``.
 """
 
+import re
+
 from pyspark.sql import types as T
 
+_SIMPLE = {
+    "STRING": T.StringType(), "INT": T.IntegerType(), "BIGINT": T.LongType(), "SMALLINT": T.ShortType(),
+    "DOUBLE": T.DoubleType(), "BOOLEAN": T.BooleanType(), "DATE": T.DateType(), "TIMESTAMP": T.TimestampType(),
+}
+_COLUMN = re.compile(r"\s*(\w+)\s+(DECIMAL\((\d+),(\d+)\)|\w+)\s*(?:,|$)")
+
 
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """StructType of a flat 'name TYPE, ...' column list (parsed without a Spark session)."""
+    fields = []
+    for name, type_name, precision, scale in _COLUMN.findall(ddl):
+        dtype = T.DecimalType(int(precision), int(scale)) if precision else _SIMPLE[type_name]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
 
 
 SUBSCRIBER_RAW = _schema(
