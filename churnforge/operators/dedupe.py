@@ -1,20 +1,41 @@
 """Latest row per key.
 
-Written as a hash aggregate (``max_by`` over a struct of the row) rather
-than a ``row_number`` window: the aggregate combines map-side, so a key with
-many versions never lands whole in one sort buffer and only one row per key
-and task crosses the shuffle.
+Written as an aggregate (``max_by`` on the ordering) rather than a
+``row_number`` window: the aggregate combines map-side, so a key with many
+versions never lands whole in one sort buffer and only one row per key and
+task crosses the shuffle.  When every carried column and the ordering are
+fixed-width, each column gets its own ``max_by`` so Spark can use a hash
+aggregate; otherwise the row travels as one struct (a sort-based aggregate).
+Rows tied on the ordering must be identical (copies), as the feeds promise.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_FIXED_WIDTH = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
+def _fixed_width(dtype: T.DataType) -> bool:
+    return isinstance(dtype, _FIXED_WIDTH) or (isinstance(dtype, T.DecimalType) and dtype.precision <= 18)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple (later columns break ties)."""
     rest = [c for c in df.columns if c not in keys]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    single = len(order) == 1 and isinstance(order[0], str)
+    if single and all(_fixed_width(types[c]) for c in rest):
+        by = order[0]
+        picked = df.groupBy(*keys).agg(*[
+            (F.max(c) if c == by else F.max_by(c, by)).alias(c) for c in rest
+        ])
+        return picked.select(*df.columns)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     ordering = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)])
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), ordering).alias("_row"))

@@ -1,8 +1,10 @@
 """The warehouse over one input folder: raw feeds to every derived table, built lazily.
 
-``Warehouse.open(spark, base)`` returns one object per session and folder, so
-the derived DataFrames (and the snapshot, which is materialised once by its
-global ranking) are planned once and shared by every question asked.
+``Warehouse.open(spark, base)`` returns one object per session and folder.
+Like the stored tables of a warehouse, the shared tables (cleaned customers,
+facts, monthly usage, the snapshot) are materialised once, on first use, in
+the shared checkpoint folder; every question then reads them instead of
+re-deriving them from the raw feeds, and their lineage is cut there.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from churnforge.operators.dedupe import latest_per_key
 from churnforge.plans import cleaning, facts, landing, snapshot, usage
 from churnforge.sources.feeds import read_feed
+from churnforge.sources.store import materialize
 
 _OPEN: dict[tuple[int, str, dt.date], "Warehouse"] = {}
 
@@ -23,10 +26,15 @@ _OPEN: dict[tuple[int, str, dt.date], "Warehouse"] = {}
 class Warehouse:
     """Lazily built tables of the churn warehouse over the raw feeds in ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = snapshot.AS_OF):
+    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = snapshot.AS_OF, materialise: bool = True):
         self.spark = spark
         self.base = base
         self.as_of = as_of
+        self.materialise = materialise
+
+    def _table(self, df: DataFrame) -> DataFrame:
+        """A shared table: materialised once when the warehouse keeps its tables."""
+        return materialize(df) if self.materialise else df
 
     @classmethod
     def open(cls, spark: SparkSession, base: str, as_of: dt.date = snapshot.AS_OF) -> "Warehouse":
@@ -45,15 +53,15 @@ class Warehouse:
 
     @cached_property
     def current(self) -> DataFrame:
-        return self.landed[0]
+        return self._table(self.landed[0])
 
     @cached_property
     def clean(self) -> DataFrame:
-        return cleaning.clean_subscribers(self.current)
+        return self._table(cleaning.clean_subscribers(self.current))
 
     @cached_property
     def dim(self) -> DataFrame:
-        return cleaning.build_dim_customers(self.clean)
+        return self._table(cleaning.build_dim_customers(self.clean))
 
     @cached_property
     def usage_scores(self) -> DataFrame:
@@ -62,29 +70,29 @@ class Warehouse:
     # -- event facts -----------------------------------------------------
     @cached_property
     def themes(self) -> DataFrame:
-        return facts.build_complaint_themes(self.feed("support_ticket"))
+        return self._table(facts.build_complaint_themes(self.feed("support_ticket")))
 
     @cached_property
     def tickets(self) -> DataFrame:
-        return facts.load_support_tickets(self.feed("support_ticket"), self.clean, self.themes)[0]
+        return self._table(facts.load_support_tickets(self.feed("support_ticket"), self.clean, self.themes)[0])
 
     @cached_property
     def payments(self) -> DataFrame:
-        return facts.load_payment_attempts(self.feed("payment_attempt"), self.clean)[0]
+        return self._table(facts.load_payment_attempts(self.feed("payment_attempt"), self.clean)[0])
 
     @cached_property
     def surveys(self) -> DataFrame:
-        return facts.load_survey_replies(self.feed("survey_reply"), self.clean)
+        return self._table(facts.load_survey_replies(self.feed("survey_reply"), self.clean))
 
     @cached_property
     def engagement(self) -> DataFrame:
         """Final per-customer engagement (survey mean, else usage-based) with its source."""
-        return facts.apply_survey_engagement(self.clean, self.surveys, self.usage_scores)
+        return self._table(facts.apply_survey_engagement(self.clean, self.surveys, self.usage_scores))
 
     @cached_property
     def clean_engaged(self) -> DataFrame:
         """Cleaned customers with the final engagement score."""
-        return facts.clean_with_engagement(self.clean, self.engagement)
+        return self._table(facts.clean_with_engagement(self.clean, self.engagement))
 
     # -- usage -----------------------------------------------------------
     @cached_property
@@ -93,11 +101,11 @@ class Warehouse:
 
     @cached_property
     def usage_monthly(self) -> DataFrame:
-        return usage.rollup_usage_monthly(self.usage_current, self.clean)
+        return self._table(usage.rollup_usage_monthly(self.usage_current, self.clean))
 
     @cached_property
     def engagement_monthly(self) -> DataFrame:
-        return usage.build_engagement_monthly(self.usage_monthly)
+        return self._table(usage.build_engagement_monthly(self.usage_monthly))
 
     # -- snapshot --------------------------------------------------------
     @cached_property
@@ -114,18 +122,19 @@ class Warehouse:
 
     @cached_property
     def snapshot(self) -> DataFrame:
+        # The decile ranking inside already materialises every snapshot row once.
         return snapshot.assemble_snapshot(self.spine, self.trend, self.risk_scores, self.clean)
 
     @cached_property
     def latest_snapshot(self) -> DataFrame:
         """Each customer's snapshot row of their greatest month."""
-        return latest_per_key(self.snapshot, ["customer_id"], ["snapshot_month"])
+        return self._table(latest_per_key(self.snapshot, ["customer_id"], ["snapshot_month"]))
 
     # -- model scores ----------------------------------------------------
     @cached_property
     def latest_predictions(self) -> DataFrame:
         """Each customer's latest model score (greatest scored_at, then prediction_id)."""
-        return latest_per_key(self.feed("churn_prediction"), ["customer_id"], ["scored_at", "prediction_id"])
+        return self._table(latest_per_key(self.feed("churn_prediction"), ["customer_id"], ["scored_at", "prediction_id"]))
 
     def active(self, df: DataFrame | None = None) -> DataFrame:
         base = self.clean if df is None else df
