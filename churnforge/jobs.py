@@ -7,6 +7,8 @@ the raw feeds as ``<feed>.parquet``, builds the warehouse tables it needs
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.plans import (
@@ -15,7 +17,9 @@ from churnforge.plans import (
 )
 from churnforge.plans.warehouse import Warehouse
 from churnforge.schemas import FEEDS
-from churnforge.sources.feeds import read_feed_as_stored
+from churnforge.sources.feeds import feed_path, read_feed_as_stored
+from churnforge.sources.store import TableStore, scratch_path
+from churnforge.streaming import feeds as streaming
 
 
 def _wh(spark: SparkSession, base: str) -> Warehouse:
@@ -471,3 +475,34 @@ def simulate_usage_monthly(spark: SparkSession, base: str) -> DataFrame:
     return generators.simulate_usage_monthly(w.clean, w.dim, w.as_of)
 
 
+
+
+# -- streams ---------------------------------------------------------------------
+
+def _stream(spark: SparkSession, base: str, feed: str, sink_of, table_of, name: str) -> DataFrame:
+    """Run one feed stream to completion into a fresh store under the checkpoint folder."""
+    root = scratch_path(spark, name)
+    store = TableStore(spark, os.path.join(root, "tables"))
+    streaming.run_feed_stream(spark, feed_path(base, feed), feed, sink_of(store), os.path.join(root, "checkpoint"))
+    return table_of(store)
+
+
+def stream_usage_daily_upsert(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(spark, base, "usage_daily", streaming.UsageSink, streaming.usage_daily_table, "usage-upsert")
+
+
+def stream_usage_monthly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(
+        spark, base, "usage_daily", lambda store: streaming.UsageSink(store, monthly=True),
+        streaming.usage_monthly_table, "usage-monthly",
+    )
+
+
+def stream_ticket_counts_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(spark, base, "support_ticket", streaming.TicketCountSink, streaming.ticket_counts_table, "ticket-counts")
+
+
+def stream_failed_payments_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(
+        spark, base, "payment_attempt", streaming.PaymentCountSink, streaming.payment_counts_table, "payment-counts"
+    )
