@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.plans import (
-    approx, descriptive, diagnostic, generators, landing, predictive,
+    approx, descriptive, diagnostic, generators, incremental, landing, predictive,
     prescriptive, quality, risk, snapshot,
 )
 from churnforge.plans.warehouse import Warehouse
@@ -506,3 +506,34 @@ def stream_failed_payments_monthly(spark: SparkSession, base: str) -> DataFrame:
     return _stream(
         spark, base, "payment_attempt", streaming.PaymentCountSink, streaming.payment_counts_table, "payment-counts"
     )
+
+
+# -- incremental merges ----------------------------------------------------------
+
+def merge_subscriber_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert every extract of the subscriber feed into a fresh stored customer dimension."""
+    store = TableStore(spark, scratch_path(spark, "customer-dim"))
+    incremental.merge_subscriber_extract(store, _wh(spark, base).feed("subscriber_raw"))
+    return incremental.customer_dim_table(store)
+
+
+def incremental_ticket_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the ticket feed into a fresh ticket fact in three ingestion batches, then report the fact."""
+    w = _wh(spark, base)
+    raw = w.feed("support_ticket")
+    store = TableStore(spark, scratch_path(spark, "ticket-merge"))
+    for cut in incremental.ingestion_cuts(raw, [0.5, 0.9]) + [None]:
+        incremental.merge_new_tickets(store, raw, w.clean, cut)
+    return incremental.ticket_fact_table(store)
+
+
+def refresh_snapshot_months(spark: SparkSession, base: str) -> DataFrame:
+    """Build the snapshot from rows ingested by the extract day, then refresh it with every later row."""
+    w = _wh(spark, base)
+    store = TableStore(spark, scratch_path(spark, "snapshot-refresh"))
+    refresher = incremental.SnapshotRefresher(
+        store, w.dim, w.clean, w.feed("usage_daily"), w.feed("support_ticket"), w.feed("payment_attempt"), w.as_of,
+    )
+    refresher.build(incremental.day_start_micros(w.as_of))
+    refresher.refresh()
+    return refresher.table()

@@ -71,8 +71,8 @@ def rule_risk_tier() -> F.Column:
     )
 
 
-def clean_subscribers(current: DataFrame) -> DataFrame:
-    """Cleaned customer table from the landed current rows (one per customer)."""
+def clean_rows(current: DataFrame) -> DataFrame:
+    """Row-wise cleaning of landed rows: text, flags, buckets, tiers, status (every input column kept)."""
     df = current
     for c in TEXT_COLUMNS:
         df = df.withColumn(c, word_initcap(F.col(c)))
@@ -95,7 +95,12 @@ def clean_subscribers(current: DataFrame) -> DataFrame:
         .withColumn("tenure_at_churn", F.when(F.col("churn") == 1, F.col("tenure_months")))
         .withColumn("arpu", F.col("total_revenue").cast("decimal(12,2)"))
     )
-    df = df.withColumn("tenure_band", F.col("tenure_bucket"))
+    return df.withColumn("tenure_band", F.col("tenure_bucket"))
+
+
+def clean_subscribers(current: DataFrame) -> DataFrame:
+    """Cleaned customer table from the landed current rows (one per customer)."""
+    df = clean_rows(current)
     # Interpolated quartiles of revenue over all customers: a one-row aggregate broadcast back.
     quartiles = current.agg(F.percentile(F.col("total_revenue"), F.array(F.lit(0.25), F.lit(0.75))).alias("__q"))
     q1, q3 = F.col("__q")[0], F.col("__q")[1]
@@ -112,7 +117,12 @@ def churn_date(signup: F.Column, tenure: F.Column, churn: F.Column) -> F.Column:
 
 def build_dim_customers(clean: DataFrame) -> DataFrame:
     """Customer dimension: churn date, status and revenue per customer."""
-    return clean.select(
+    return clean.select(*dim_customer_columns())
+
+
+def dim_customer_columns() -> list:
+    """Select list of the customer dimension over cleaned rows."""
+    return [
         "customer_id", "gender", "age", "country", "city", "customer_segment", "signup_channel",
         "contract_type", "payment_method", "signup_date", "tenure_months",
         F.col("monthly_fee").cast("decimal(10,2)").alias("monthly_fee"),
@@ -123,7 +133,7 @@ def build_dim_customers(clean: DataFrame) -> DataFrame:
         churn_date(F.col("signup_date"), F.col("tenure_months"), F.col("churn")).alias("churn_date"),
         customer_status(F.col("churn")).alias("customer_status"),
         F.round(F.col("total_revenue").cast("decimal(12,2)"), 2).cast("decimal(12,2)").alias("arpu"),
-    )
+    ]
 
 
 def build_dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:

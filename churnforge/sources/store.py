@@ -63,10 +63,21 @@ class TableStore:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
+        """Whether the table has been written with at least one data file.
+
+        A write of no rows leaves only a success marker, which holds no schema
+        to read; such a table counts as absent.
+        """
         jvm = self.spark._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        if not fs.exists(hpath):
+            return False
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            if files.next().getPath().getName().endswith(".parquet"):
+                return True
+        return False
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
