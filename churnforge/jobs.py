@@ -7,12 +7,13 @@ the raw feeds as ``<feed>.parquet``, builds the warehouse tables it needs
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnforge.plans import (
-    approx, descriptive, diagnostic, generators, incremental, landing, predictive,
+    approx, descriptive, diagnostic, generators, incremental, landing, model, predictive,
     prescriptive, quality, risk, snapshot,
 )
 from churnforge.plans.warehouse import Warehouse
@@ -537,3 +538,17 @@ def refresh_snapshot_months(spark: SparkSession, base: str) -> DataFrame:
     refresher.build(incremental.day_start_micros(w.as_of))
     refresher.refresh()
     return refresher.table()
+
+
+# -- model -------------------------------------------------------------------------
+
+MODEL_VERSION = "churn-logit-v1"
+
+
+def train_churn_model(spark: SparkSession, base: str) -> DataFrame:
+    """Train the churn model on the warehouse features and append this run's scores to a fresh log."""
+    w = _wh(spark, base)
+    store = TableStore(spark, scratch_path(spark, "churn-model"))
+    features = model.customer_features(w.clean, w.tickets, w.payments, w.surveys, w.engagement_monthly)
+    scored_at = dt.datetime(w.as_of.year, w.as_of.month, w.as_of.day, tzinfo=dt.timezone.utc)
+    return model.train_churn_model(store, features, MODEL_VERSION, scored_at, w.feed("churn_prediction"))
