@@ -191,3 +191,10 @@ def find_contamination(
     both = found[0].join(rest, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_hash") == F.col("__hash")), "left")
     merged = lambda a, b: F.array_sort(F.array_distinct(F.when(F.col(b).isNull(), F.col(a)).otherwise(F.concat(a, b)))).alias(a)
     return both.select("id", "text_hash", "n_words", merged("hits", "more_hits"), merged("items", "more_items"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that hold a window of a benchmark item; columns and repeated rows stay."""
+    found = find_contamination(docs, benchmark, id_col, text_col, **options).filter("size(hits) > 0")
+    dirty = found.select(F.col("text_hash").alias("__hash")).distinct()
+    return docs.join(dirty, F.xxhash64(text_col) == F.col("__hash"), "left_anti")

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnforge.llm.rows import take_copies, with_sum_before
+from churnforge.llm.rows import RUN_ROWS, hashed_run, take_copies, with_sum_before
 from churnforge.sources.store import materialize
 
 _GOLDEN = (math.sqrt(5) - 1) / 2
@@ -71,8 +71,8 @@ def schedule(sources: DataFrame) -> DataFrame:
         F.col("id").alias("slot"), (point - F.floor(point)).alias("point")
     ).withColumn("cell", F.least(F.floor(F.col("point") * n_cells), F.lit(n_cells - 1)))
     drawn = points.join(cells, "cell").filter("point >= low AND point < high")
-    nth = F.row_number().over(Window.partitionBy("source_no").orderBy("slot")) - 1
-    return drawn.withColumn("nth", nth).selectExpr(
+    ranked = with_sum_before(drawn, "source_no", F.expr(f"slot DIV {RUN_ROWS}"), "slot", F.lit(1), "nth")
+    return ranked.selectExpr(
         "slot", "source_no", "nth % n_blocks AS block", "nth DIV n_blocks AS pass"
     )
 
@@ -116,7 +116,7 @@ def mix_sources(
 
     own = sources.select(F.col("source").alias("__source"), "source_no", "source_size", "target", "block_size")
     placed = base.join(own, F.col("source").eqNullSafe(F.col("__source")))
-    placed = with_sum_before(placed, "source_no", "shuffle", F.col("size"), "start", n_rows)
+    placed = with_sum_before(placed, "source_no", hashed_run("shuffle", n_rows), "shuffle", F.col("size"), "start")
     result = ["id", "text_hash", "size", "source_size", "target"]
     blocks = F.expr("sequence(start DIV block_size, (start + size - 1) DIV block_size)")
     pieces = placed.filter("size > 0").withColumn("block", F.explode(blocks))

@@ -8,11 +8,13 @@ strip of rank and only until every coordinate has one, so a long text costs
 little more than one hash a word.  Two texts agree in a coordinate with the
 probability of their weighted Jaccard similarity.
 
-Texts that agree in a band of coordinates are compared exactly.  Within a band
-bucket each text is compared with one pivot, the text that shares most buckets
-with others, which in a group of edited copies is the one they derive from;
-those that differ from it go on to the next round with another pivot.  So no
-bucket is gathered or expanded into all of its pairs.
+Texts that agree in a band of coordinates share a bucket and are compared
+exactly.  First each text meets one pivot of its bucket: the text that shares
+most buckets with others, which in a group of edited copies is the one they
+derive from.  Those that differ from their pivot may still be like another text
+of the bucket, or link two of its groups; they are joined with all texts of
+their buckets on their rarest shingles.  So no bucket is gathered or expanded
+into all of its pairs, and no link that decides on a class is lost.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from churnforge.llm.components import connected_components
 from churnforge.llm.rows import take_copies
+from churnforge.llm.set_join import possible_pairs, prefixes, rarest_first, verified
 from churnforge.llm.words import LETTERS, RunHashes, Words, find_words, mix, signed, slices
 from churnforge.sources.store import materialize
 
@@ -104,7 +107,7 @@ def _profiles(width: int, coordinates: int, rows: int):
 
 
 def _unit_sets(width: int):
-    """The weighted shingles of each text as 32-bit integers."""
+    """The weighted shingles of each text as 32-bit tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,7 +117,7 @@ def _unit_sets(width: int):
                 ends = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
                 values = pa.array((units >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("node"), pa.ListArray.from_arrays(pa.array(ends), values)], ["node", "units"]
+                    [part.column("node"), pa.ListArray.from_arrays(pa.array(ends), values)], ["node", "tokens"]
                 )
 
     return run
@@ -128,21 +131,18 @@ def near_duplicate_classes(
     similarity: float = 0.8,
     coordinates: int = 120,
     rows: int = 5,
-    rounds: int = 4,
 ) -> DataFrame:
-    """Class of every document: (id, text_hash, class_id, n_links), one row per row of ``docs``.
+    """Class of every document: (id, text_hash, class_id), one row per row of ``docs``.
 
     Words are runs of letters and digits in lower case; documents are linked
     when their weighted ``width``-word shingles have a Jaccard similarity of at
     least ``similarity``, and a class is all that links join.  ``class_id`` is
-    the least id in the class and ``n_links`` the number of different texts
-    that the document's text was found similar to.  A text of fewer words is
-    one shingle.  Documents without words (null and empty texts too) stand
-    alone: their class is their own id.  Repeated rows and repeated ids each
-    keep their row.  ``text_hash`` (xxhash64 of the text) tells rows with the
-    same id apart.  With 24 bands of 5, a pair at 0.8 shares a bucket with a
-    probability above 0.9999.  ``rounds`` is the number of pivots that a bucket
-    compares its texts with.
+    the least id in the class.  A text of fewer words is one shingle.
+    Documents without words (null and empty texts too) stand alone: their class
+    is their own id.  Repeated rows and repeated ids each keep their row.
+    ``text_hash`` (xxhash64 of the text) tells rows with the same id apart.
+    With 24 bands of 5, a pair at 0.8 shares a bucket with a probability above
+    0.9999.
     """
     source = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
@@ -154,46 +154,37 @@ def near_duplicate_classes(
         )
     )
     # One row per different sequence of words; exact copies take part through it.
-    nodes = profiles.groupBy("node").agg(F.min("text_hash").alias("text_hash"), F.first("bands").alias("bands"))
+    nodes = profiles.groupBy("node").agg(F.first("bands").alias("bands"))
     slots = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = slots.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     slots = materialize(slots.join(shared, "bucket"))
     crowd = slots.groupBy("node").agg(F.sum("n").alias("crowd"))
     slots = slots.drop("n").join(crowd, "node")
 
-    wanted = profiles.join(crowd, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("text_hash"))
-    texts = source.join(wanted, "text_hash").select("node", "text", "text_hash")
-    units = materialize(texts.mapInArrow(_unit_sets(width), "node long, units array<int>").dropDuplicates(["node"]))
-
-    links = None
-    for _ in range(rounds):
-        pivots = slots.groupBy("bucket").agg(F.max_by("node", "crowd").alias("pivot"), F.count("*").alias("n"))
-        slots = materialize(slots.join(pivots.filter("n > 1").drop("n"), "bucket").filter("node <> pivot"))
-        pairs = slots.select("node", "pivot").distinct()
-        both = pairs.join(units.toDF("pivot", "others"), "pivot").join(units, "node")
-        common = F.size(F.array_intersect("units", "others"))
-        alike = common / (F.size("units") + F.size("others") - common) >= similarity
-        found = materialize(both.filter(alike).select("node", "pivot"))
-        links = found if links is None else links.union(found)
-        slots = slots.join(found, ["node", "pivot"], "left_anti").drop("pivot")
-        if slots.isEmpty():
-            break
-
-    links = materialize(links.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    one = F.min(F.struct(F.col("id").isNull(), F.col("id").alias("id"), F.col("text_hash").alias("hash"))).alias("one")
+    wanted = profiles.join(crowd, "node", "left_semi").groupBy("node").agg(one).select("node", F.col("one.id").alias("__id"), "one.hash")
+    texts = source.join(wanted, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_hash") == F.col("hash"))).select("node", "text")
+    sets = materialize(texts.mapInArrow(_unit_sets(width), "node long, tokens array<int>").dropDuplicates(["node"]))
+
+    pivots = slots.groupBy("bucket").agg(F.max_by("node", F.struct("crowd", "node")).alias("other"))
+    met = materialize(slots.join(pivots, "bucket").filter("node <> other").select("bucket", "node", "other"))
+    links = materialize(verified(met.select("node", "other").distinct(), sets, similarity))
+
+    apart = materialize(met.join(links, ["node", "other"], "left_anti"))
+    around = slots.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
+    tokens = materialize(prefixes(rarest_first(sets.join(around, "node", "left_semi")), similarity))
+    rest = tokens.join(apart.select("node").distinct(), "node", "left_semi")
+    links = materialize(links.union(verified(possible_pairs(rest, tokens, similarity), sets, similarity)))
     member = (
         profiles.select("id", "text_hash", "node")
-        .join(connected_components(links), "node", "left")
-        .join(degree, "node", "left")
+        .join(connected_components(links.toDF("a", "b")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     member = materialize(member)
     least = member.groupBy("component").agg(F.min("id").alias("class_id"))
-    classes = member.join(least, "component").select(
-        "id", "text_hash", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
+    classes = member.join(least, "component").select("id", "text_hash", "class_id")
     wordless = source.filter(~F.coalesce("text", F.lit("")).rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
-    return classes.union(wordless.select("id", "text_hash", F.col("id").alias("class_id"), F.lit(0).cast("long")))
+    return classes.union(wordless.select("id", "text_hash", F.col("id").alias("class_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -9,22 +9,25 @@ from pyspark.sql import functions as F
 RUN_ROWS = 4096
 
 
-def with_sum_before(df: DataFrame, group: str, shuffle: str, value: Column, name: str, n_rows: int) -> DataFrame:
+def hashed_run(shuffle: str, n_rows: int) -> Column:
+    """Runs of about ``RUN_ROWS`` rows by the remainder of a hash, where a table has ``n_rows``."""
+    return F.pmod(F.col(shuffle), F.lit(max(1, n_rows // RUN_ROWS)))
+
+
+def with_sum_before(df: DataFrame, group: str, run: Column, order: str, value: Column, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows before each one in its group.
 
-    Rows stand in the order of a hash, column ``shuffle``: first by its
-    remainder, which cuts a group of any size into runs of about ``RUN_ROWS``
-    rows that are summed apart, then by its value.  ``n_rows`` is the number of rows.
+    Rows stand in the order of ``run``, then of column ``order``.  Runs are
+    summed apart, so they cut a group of any size into pieces for many tasks.
     """
-    runs = max(1, n_rows // RUN_ROWS)
-    parts = df.withColumn("__run", F.pmod(F.col(shuffle), F.lit(runs))).withColumn("__value", value.cast("long"))
+    parts = df.withColumn("__run", run).withColumn("__value", value.cast("long"))
     before = Window.partitionBy(group).orderBy("__run").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         parts.groupBy(group, "__run")
         .agg(F.sum("__value").alias("__sum"))
         .select(F.col(group).alias("__group"), F.col("__run").alias("__of"), F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__offset"))
     )
-    inside = Window.partitionBy(group, "__run").orderBy(shuffle).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(group, "__run").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = parts.withColumn("__sum", F.sum("__value").over(inside) - F.col("__value"))
     joined = summed.join(offsets, F.col(group).eqNullSafe(F.col("__group")) & (F.col("__run") == F.col("__of")))
     return joined.withColumn(name, F.col("__offset") + F.col("__sum")).select(*df.columns, name)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnforge.llm.rows import with_sum_before
+from churnforge.llm.rows import hashed_run, with_sum_before
 from churnforge.sources.store import materialize
 
 #: Bits of a key that one histogram resolves, and histograms for a whole key.
@@ -148,5 +148,5 @@ def assign_shards(
 def number_in_shards(sharded: DataFrame, n_rows: int) -> DataFrame:
     """Add ``slot``: 0, 1, ... without gaps in every shard, in the order of a hash."""
     order = F.xxhash64(*sharded.columns, F.lit(7))
-    numbered = with_sum_before(sharded.withColumn("__order", order), "shard", "__order", F.lit(1), "slot", n_rows)
-    return numbered.drop("__order")
+    ordered = sharded.withColumn("__order", order)
+    return with_sum_before(ordered, "shard", hashed_run("__order", n_rows), "__order", F.lit(1), "slot").drop("__order")

@@ -83,13 +83,14 @@ class Words:
     """The words of several texts, in order.
 
     ``start`` and ``end`` are byte offsets into ``data``; the words of text i
-    are ``first[i]`` to ``first[i + 1]``.
+    are ``first[i]`` to ``first[i + 1]`` and its bytes start at ``origin[i]``.
     """
 
     data: np.ndarray
     start: np.ndarray
     end: np.ndarray
     first: np.ndarray
+    origin: np.ndarray
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -127,7 +128,7 @@ def find_words(texts: pa.Array, member: np.ndarray, lower: bool = False) -> Word
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     if not len(texts):
         nothing = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint8), nothing, nothing, np.zeros(1, np.int64))
+        return Words(np.zeros(0, np.uint8), nothing, nothing, np.zeros(1, np.int64), nothing)
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if offsets[-1] > offsets[0] else np.zeros(0, np.uint8)
@@ -144,7 +145,7 @@ def find_words(texts: pa.Array, member: np.ndarray, lower: bool = False) -> Word
     closes[before] = inside[before - 1]
     opens[after] = inside[after]
     start = np.flatnonzero(opens)
-    return Words(data, start, np.flatnonzero(closes), np.searchsorted(start, offsets))
+    return Words(data, start, np.flatnonzero(closes), np.searchsorted(start, offsets), offsets[:-1])
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
