@@ -21,8 +21,8 @@ ASSIGN, ACCESS, HEX, RANDOM = "assign", "access", "hex", "random"
 ASSIGN_PATTERN = rf"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?({_VALUE})"""
 ACCESS_PATTERN = "AKIA[A-Z0-9]{16,}"
 HEX_PATTERN = "[0-9a-f]{24,}"
-#: Runs that the models judge.
-RUN_PATTERN = "[A-Za-z0-9+/_-]{16,}"
+#: Runs that the models judge; a mere number is no credential.
+RUN_PATTERN = "(?![0-9]+(?![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{16,}"
 
 #: Characters that the models know; every other one counts as the same.
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"

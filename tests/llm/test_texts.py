@@ -149,8 +149,8 @@ def test_models_tell_random_strings_from_identifiers(spark):
     name = lambda n: "_".join(WORDS[(n * p) % len(WORDS)] for p in (3, 7, 11, 13, 17, 19))
     samples = [(key(n), True) for n in range(300)] + [(name(n), False) for n in range(300)] + [("", True), (None, False)]
     ratios = secrets.train_models(spark.createDataFrame(samples, "value string, secret boolean"))
-    docs = documents(spark, [(n, f"see {key(n)} here") for n in range(1000, 1200)] + [(n, f"see {name(n)} here") for n in range(2000, 2200)])
+    docs = documents(spark, [(n, f"see {key(n)} here") for n in range(1000, 1200)] + [(n, f"see {name(n)} here") for n in range(2000, 2200)] + [(3000, "call 4929348385146306 now")])
     got = {r["doc_id"]: r["secrets"] for r in secrets.find_secrets(docs, ratios).collect()}
     assert sum(len(got[n]) == 1 and (got[n][0]["start"], got[n][0]["end"]) == (4, 4 + len(key(n))) for n in range(1000, 1200)) >= 190
-    assert sum(len(got[n]) for n in range(2000, 2200)) <= 4
+    assert sum(len(got[n]) for n in range(2000, 2200)) <= 4 and not got[3000]
     assert set(secrets.train_models(spark.createDataFrame(samples[:0], "value string, secret boolean"))) == {0.0}
