@@ -11,10 +11,10 @@ probability of their weighted Jaccard similarity.
 Texts that agree in a band of coordinates share a bucket and are compared
 exactly.  First each text meets one pivot of its bucket: the text that shares
 most buckets with others, which in a group of edited copies is the one they
-derive from.  Those that differ from their pivot may still be like another text
-of the bucket, or link two of its groups; they are joined with all texts of
-their buckets on their rarest shingles.  So no bucket is gathered or expanded
-into all of its pairs, and no link that decides on a class is lost.
+derive from.  Links make groups.  A text whose pivot is in another group may
+still be like a third text of the bucket; such texts are joined with those of
+other groups on their rarest shingles.  So no bucket is gathered or expanded into
+all of its pairs, and no link that decides on a class is lost.
 """
 
 from __future__ import annotations
@@ -170,10 +170,15 @@ def near_duplicate_classes(
     met = materialize(slots.join(pivots, "bucket").filter("node <> other").select("bucket", "node", "other"))
     links = materialize(verified(met.select("node", "other").distinct(), sets, similarity))
 
-    apart = materialize(met.join(links, ["node", "other"], "left_anti"))
-    around = slots.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
-    tokens = materialize(prefixes(rarest_first(sets.join(around, "node", "left_semi")), similarity))
-    rest = tokens.join(apart.select("node").distinct(), "node", "left_semi")
+    # What is left to find are links between groups, at texts whose pivot is in another group.
+    groups = sets.select("node").join(connected_components(links.toDF("a", "b")), "node", "left")
+    groups = materialize(groups.select("node", F.coalesce("component", "node").alias("group")))
+    far = met.join(groups, "node").join(groups.toDF("other", "o_group"), "other").filter("group <> o_group")
+    far = materialize(far.select("bucket", "node").distinct())
+    around = slots.join(far.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
+    tokens = prefixes(rarest_first(sets.join(around, "node", "left_semi")), similarity).join(groups, "node")
+    tokens = materialize(tokens)
+    rest = tokens.join(far.select("node").distinct(), "node", "left_semi")
     links = materialize(links.union(verified(possible_pairs(rest, tokens, similarity), sets, similarity)))
     member = (
         profiles.select("id", "text_hash", "node")

@@ -77,12 +77,16 @@ def prefixes(sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def possible_pairs(some: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
-    """(node, other) of prefixes that share a token and may be similar enough by their sizes and places."""
-    others = others.select("token", *(F.col(c).alias(f"o_{c}") for c in ("node", "size", "at")))
+    """(node, other) of prefixes that share a token and may be similar enough by their sizes and places.
+
+    Where both have a ``group``, pairs within one are left out.
+    """
+    apart = F.col("group") != F.col("o_group") if "group" in some.columns else F.col("node") != F.col("o_node")
+    others = others.select("token", *(F.col(c).alias(f"o_{c}") for c in others.columns if c != "token"))
     x, y, i, j = map(F.col, ("size", "o_size", "at", "o_at"))
     common = F.least(i, j) + F.least(x - i, y - j)
     alike = (common >= _least_common(x, y, similarity)) & (F.least(x, y) >= F.greatest(x, y) * similarity - 1e-9)
-    pairs = some.join(others, "token").filter(alike & (F.col("node") != F.col("o_node")))
+    pairs = some.join(others, "token").filter(alike & apart)
     return pairs.select("node", F.col("o_node").alias("other")).distinct()
 
 
