@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from churnforge.llm.components import connected_components
 from churnforge.llm.rows import take_copies
-from churnforge.llm.set_join import possible_pairs, prefixes, rarest_first, verified
+from churnforge.llm.set_join import possible_pairs, prefixes, rarest_first, verified, with_shared
 from churnforge.llm.words import LETTERS, RunHashes, Words, find_words, mix, signed, slices
 from churnforge.sources.store import materialize
 
@@ -176,8 +176,8 @@ def near_duplicate_classes(
     far = met.join(groups, "node").join(groups.toDF("other", "o_group"), "other").filter("group <> o_group")
     far = materialize(far.select("bucket", "node").distinct())
     around = slots.join(far.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
-    tokens = prefixes(rarest_first(sets.join(around, "node", "left_semi")), similarity).join(groups, "node")
-    tokens = materialize(tokens)
+    near = materialize(with_shared(rarest_first(sets.join(around, "node", "left_semi"))))
+    tokens = materialize(prefixes(near.join(groups, "node"), similarity))
     rest = tokens.join(far.select("node").distinct(), "node", "left_semi")
     links = materialize(links.union(verified(possible_pairs(rest, tokens, similarity), sets, similarity)))
     member = (

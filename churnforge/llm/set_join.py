@@ -68,6 +68,17 @@ def _least_common(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil((a + b) * (similarity / (1 + similarity)) - 1e-9)
 
 
+def with_shared(sets: DataFrame) -> DataFrame:
+    """Add ``shared``: how many tokens of a set are in any other one.
+
+    Sets that derive from one text by many different edits have few enough in
+    common with all others to be left out of a join.
+    """
+    owners = sets.select("node", F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    alone = owners.filter("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    return sets.join(alone, "node", "left").select("*", (F.size("tokens") - F.coalesce("alone", F.lit(0))).alias("shared")).drop("alone")
+
+
 def prefixes(sets: DataFrame, similarity: float) -> DataFrame:
     """``sets`` by the tokens on which they are joined: their size, and the token with its place, for tokens."""
     size = F.size("tokens")
@@ -79,13 +90,16 @@ def prefixes(sets: DataFrame, similarity: float) -> DataFrame:
 def possible_pairs(some: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
     """(node, other) of prefixes that share a token and may be similar enough by their sizes and places.
 
-    Where both have a ``group``, pairs within one are left out.
+    Where both have a ``group``, pairs within one are left out; where they have
+    ``shared``, it bounds their similarity too.
     """
     apart = F.col("group") != F.col("o_group") if "group" in some.columns else F.col("node") != F.col("o_node")
     others = others.select("token", *(F.col(c).alias(f"o_{c}") for c in others.columns if c != "token"))
     x, y, i, j = map(F.col, ("size", "o_size", "at", "o_at"))
     common = F.least(i, j) + F.least(x - i, y - j)
     alike = (common >= _least_common(x, y, similarity)) & (F.least(x, y) >= F.greatest(x, y) * similarity - 1e-9)
+    if "shared" in some.columns:
+        common = F.least(common, "shared", "o_shared")
     pairs = some.join(others, "token").filter(alike & apart)
     return pairs.select("node", F.col("o_node").alias("other")).distinct()
 
