@@ -11,9 +11,11 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnforge.functions.dates import utc_date
 from churnforge.plans import (
-    approx, descriptive, diagnostic, generators, incremental, landing, model, predictive,
+    approx, descriptive, diagnostic, generators, incremental, landing, model, monthly, predictive,
     prescriptive, quality, risk, snapshot,
 )
 from churnforge.plans.warehouse import Warehouse
@@ -478,6 +480,52 @@ def simulate_usage_monthly(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+# -- month by month ------------------------------------------------------------------
+
+def calendar_dimension(spark: SparkSession, base: str) -> DataFrame:
+    """Daily calendar over all dates of the feeds, stored as a table."""
+    w = _wh(spark, base)
+    days = {"subscriber_raw": "signup_date", "support_ticket": "ticket_date", "payment_attempt": "payment_date",
+            "survey_reply": "survey_date", "usage_daily": "usage_date"}
+    dates = [w.feed(name).select(day) for name, day in days.items()]
+    dates.append(w.feed("churn_prediction").select(utc_date(F.col("scored_at"))))
+    store = TableStore(spark, scratch_path(spark, "calendar"))
+    store.write(monthly.calendar_dimension(dates), "calendar")
+    return store.read("calendar")
+
+
+def mrr_movements(spark: SparkSession, base: str) -> DataFrame:
+    return monthly.mrr_movements(_wh(spark, base).dim)
+
+
+def cohort_retention_curve(spark: SparkSession, base: str) -> DataFrame:
+    return monthly.cohort_retention_curve(_wh(spark, base).dim)
+
+
+def snapshot_tier_migration(spark: SparkSession, base: str) -> DataFrame:
+    return monthly.snapshot_tier_migration(_wh(spark, base).snapshot.filter("risk_tier IS NOT NULL"))
+
+
+def ticket_backlog_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return monthly.ticket_backlog_by_month(_wh(spark, base).tickets)
+
+
+def failed_payment_recovery(spark: SparkSession, base: str) -> DataFrame:
+    return monthly.failed_payment_recovery(_wh(spark, base).payments)
+
+
+def check_null_leaks(spark: SparkSession, base: str) -> DataFrame:
+    w = _wh(spark, base)
+    return monthly.check_null_leaks([
+        ("clean_subscribers", w.clean, "complaint_type"), ("build_dim_customers", w.dim, "customer_status"),
+        ("build_customer_monthly_snapshot", w.snapshot, "customer_status"), ("load_support_tickets", w.tickets, "theme_id"),
+    ])
+
+
+def check_score_ranges(spark: SparkSession, base: str) -> DataFrame:
+    return monthly.check_score_ranges(_wh(spark, base).risk_scores)
+
+
 # -- streams ---------------------------------------------------------------------
 
 def _stream(spark: SparkSession, base: str, feed: str, sink_of, table_of, name: str) -> DataFrame:

@@ -45,15 +45,24 @@ def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_
     return numbered.select(*cols)
 
 
-def with_ntile(df: DataFrame, order: list[Column], buckets: int, name: str) -> DataFrame:
-    """NTILE(buckets) in ``order``: the first n mod buckets buckets hold one row more."""
-    numbered = with_global_row_number(df, order, "__rn", total="__cnt")
+def with_ntile(df: DataFrame, order: list[Column], buckets: int, name: str, among: Column | None = None) -> DataFrame:
+    """NTILE(buckets) in ``order``: the first n mod buckets buckets hold one row more.
+
+    With ``among``, only rows that meet it are dealt out; they must come first
+    in ``order``, and the others get null.
+    """
+    if among is None:
+        numbered = with_global_row_number(df, order, "__rn", total="__cnt")
+    else:
+        numbered = with_global_row_number(df, order, "__rn")
+        numbered = numbered.crossJoin(F.broadcast(numbered.agg(F.count_if(among).alias("__cnt"))))
     q = F.floor(F.col("__cnt") / F.lit(buckets))
     r = F.col("__cnt") - q * F.lit(buckets)
     big = r * (q + F.lit(1))
     bucket = F.when(
         F.col("__rn") <= big, F.floor((F.col("__rn") - 1) / (q + 1)) + 1
     ).otherwise(r + F.floor((F.col("__rn") - big - 1) / q) + 1)
+    bucket = F.when(F.col("__rn") <= F.col("__cnt"), bucket)
     return numbered.withColumn(name, bucket.cast("int")).drop("__rn", "__cnt")
 
 

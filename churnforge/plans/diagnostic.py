@@ -340,8 +340,9 @@ FAILED_PAYMENT_DRIVER = "% customers with a failed payment"
 def _mean_gap(col: str, scale: int) -> tuple[F.Column, F.Column, F.Column]:
     """Rounded churned mean, rounded retained mean and the exactly rounded gap of their unrounded values."""
     c = F.col(col)
-    sc, nc = F.sum(F.when(F.col("churn") == 1, c)), F.count(F.when(F.col("churn") == 1, c))
-    sr, nr = F.sum(F.when(F.col("churn") == 0, c)), F.count(F.when(F.col("churn") == 0, c))
+    count = lambda churned: F.count(F.when(F.col("churn") == churned, c)).cast("decimal(18,0)")
+    sc, nc = F.sum(F.when(F.col("churn") == 1, c)), count(1)
+    sr, nr = F.sum(F.when(F.col("churn") == 0, c)), count(0)
     unit = 10**scale
     churned_rows = round_div(sc, nc, 2, num_scale=scale)
     retained = round_div(sr, nr, 2, num_scale=scale)

@@ -45,9 +45,8 @@ TICKET_MARK_TABLE = "ticket_mark"
 SNAPSHOT_TABLE = "snapshot_rows"
 SNAPSHOT_MARK_TABLE = "snapshot_mark"
 
-# A late event at month m changes that month and the trailing windows of the following months.
-# Monthly login growth feeds the engagement score, so one further month is recomputed too.
-AFFECTED_MONTHS_AFTER = 4
+# A late event at month m changes that month and the trailing windows of the three following months.
+AFFECTED_MONTHS_AFTER = 3
 
 
 # -- marks -----------------------------------------------------------------------

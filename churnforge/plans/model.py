@@ -7,7 +7,9 @@ partitions.  A fifth of the customers, chosen by a hash of ``customer_id``,
 never reach training; the 90-day probability is scored on them and its ROC
 AUC is recorded next to the AUC of ordering them by the rule risk tier.
 
-The model estimates churn within 90 days.  Shorter horizons assume a
+The label is whether a customer has left at all, and the features cover the
+whole history, so the model tells leavers from stayers rather than forecasting a
+date.  Its probability is logged as the 90-day one; shorter horizons assume a
 constant hazard over the window, ``p_h = 1 - (1 - p_90) ** (h / 90)``, which
 keeps ``p_30 <= p_60 <= p_90`` for every customer.  A customer's top
 features are the five largest ``|coefficient * (value - training mean)|``

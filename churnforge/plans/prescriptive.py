@@ -30,8 +30,9 @@ BILLING_INTERVENTION = (
 
 def _gap_row(label, action, col: str, scale: int, retained_minus_churned: bool) -> F.Column:
     c = F.col(col)
-    sc, nc = F.sum(F.when(F.col("churn") == 1, c)), F.count(F.when(F.col("churn") == 1, c))
-    sr, nr = F.sum(F.when(F.col("churn") == 0, c)), F.count(F.when(F.col("churn") == 0, c))
+    count = lambda churned: F.count(F.when(F.col("churn") == churned, c)).cast("decimal(18,0)")
+    sc, nc = F.sum(F.when(F.col("churn") == 1, c)), count(1)
+    sr, nr = F.sum(F.when(F.col("churn") == 0, c)), count(0)
     unit = F.lit(10**scale)
     s_c, s_r = (sc * unit).cast("decimal(38,0)"), (sr * unit).cast("decimal(38,0)")
     # raw = mean_R - mean_C = (sR*nC - sC*nR) / (nR*nC); pct = 100 * raw / mean_R = 100*(sR*nC - sC*nR) / (nC*sR)
@@ -230,19 +231,15 @@ def early_warning_cutoffs(clean_engaged: DataFrame, tickets: DataFrame, as_of: d
     return baseline.crossJoin(eng_cut).crossJoin(ticket_cut)
 
 
-# Trigger reasons and prescribed actions of the early-warning list.
-REASON_BOTH = "Disengagement + Support Friction"
-REASON_DISENGAGED = "Disengagement"
-REASON_FRICTION = "Support Friction"
-REASON_MODEL = "Model Flagged (Critical) — no single metric threshold breached"
-ACTION_BOTH_HIGH_VALUE = "Escalate to CSM for same-week call; offer service review + credit"
-ACTION_BOTH = "Auto-enroll in win-back email sequence + priority support queue"
-ACTION_DISENGAGED_HIGH_VALUE = "CSM outreach: re-engagement check-in + feature adoption walkthrough"
-ACTION_DISENGAGED = "Trigger automated re-engagement email drip (product tips, unused features)"
-ACTION_FRICTION_HIGH_VALUE = "Escalate open tickets to senior support; proactive resolution call"
-ACTION_FRICTION = "Auto-flag ticket queue for priority handling + satisfaction follow-up"
-ACTION_MODEL = "Manual review — model sees risk factors not captured by these two metrics"
-ACTION_NONE = "Monitor only, no action"
+# What to do about each cause, for accounts that a person looks after and for those that a message reaches.
+# Low usage calls for value, many tickets for a fix; with both, the fix comes first, as nobody returns to a broken product.
+# A high model score alone names no cause, so the cause has to be asked for.
+PLAYS = {
+    "usage and tickets": ("account manager agrees a repair date, then a fresh start plan", "tickets to the front of the queue, restart guide once solved"),
+    "usage": ("account manager plans next steps with the team", "in-app tour of tools not yet tried"),
+    "tickets": ("support lead owns all tickets until closed", "tickets to the front of the queue"),
+    "model score": ("account manager asks how things are going", "two-question survey on plans to stay"),
+}
 
 
 def early_warning_actions(clean_engaged: DataFrame, tickets: DataFrame, latest: DataFrame, as_of: dt.date = AS_OF,
@@ -264,25 +261,14 @@ def early_warning_actions(clean_engaged: DataFrame, tickets: DataFrame, latest:
     friction = F.col("tickets_90d") >= F.col("ticket_count_cutoff")
     flagged = F.col("churn_probability_90d") >= F.lit(probability)
     high_value = F.col("arpu") >= high_value_arpu
-    reason = (
-        F.when(disengaged & friction, REASON_BOTH).when(disengaged, REASON_DISENGAGED)
-        .when(friction, REASON_FRICTION).when(flagged, REASON_MODEL)
-    )
-    action = (
-        F.when(disengaged & friction & high_value, ACTION_BOTH_HIGH_VALUE)
-        .when(disengaged & friction, ACTION_BOTH)
-        .when(disengaged & high_value, ACTION_DISENGAGED_HIGH_VALUE)
-        .when(disengaged, ACTION_DISENGAGED)
-        .when(friction & high_value, ACTION_FRICTION_HIGH_VALUE)
-        .when(friction, ACTION_FRICTION)
-        .when(flagged, ACTION_MODEL)
-        .otherwise(ACTION_NONE)
+    cause = (
+        F.when(disengaged & friction, "usage and tickets").when(disengaged, "usage").when(friction, "tickets").otherwise("model score")
     )
+    play = lambda kind: F.create_map(*(F.lit(x) for c, plays in PLAYS.items() for x in (c, plays[kind])))[F.col("trigger_reason")]
     breaching = signals.filter(disengaged | friction | flagged)
     listed = breaching.select(
         "customer_id", "engagement_score", "tickets_90d", "arpu", "churn_probability_90d", "predicted_risk_tier",
-        "engagement_score_cutoff", "ticket_count_cutoff", reason.alias("trigger_reason"),
-        action.alias("prescribed_action"),
-    )
+        "engagement_score_cutoff", "ticket_count_cutoff", cause.alias("trigger_reason"),
+    ).withColumn("prescribed_action", F.when(high_value, play(0)).otherwise(play(1)))
     order = [F.col("churn_probability_90d").desc_nulls_last(), F.col("arpu").desc_nulls_last(), F.col("customer_id").asc()]
     return listed.orderBy(*order).limit(k)

@@ -160,11 +160,13 @@ def check_referential_integrity(feeds: dict[str, DataFrame], raw: DataFrame) ->
     known = raw.select("customer_id").distinct()
     frames = []
     for name in EVENT_FEEDS:
-        orphans = feeds[name].select("customer_id").join(known, "customer_id", "left_anti")
+        # Counted per customer first, so that one with very many rows is a single row in the join.
+        per_customer = feeds[name].groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+        orphans = per_customer.join(known, "customer_id", "left_anti")
         frames.append(orphans.agg(
             F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("orphan_rows"),
-            F.count_distinct("customer_id").alias("orphan_customers"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),
+            F.count("customer_id").alias("orphan_customers"),
         ))
     return _union(frames)
 

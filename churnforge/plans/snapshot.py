@@ -128,15 +128,10 @@ def with_decile_tier(rows: DataFrame) -> DataFrame:
 
     Rows with a null score keep a null decile and tier.
     """
-    scored = rows.filter(F.col("composite_risk_score").isNotNull())
-    order = [F.col("composite_risk_score").asc(), F.col("customer_id").asc(), F.col("snapshot_month").asc()]
-    ranked = with_ntile(scored, order, 10, "risk_decile").withColumn("risk_tier", decile_tier(F.col("risk_decile")))
-    unscored = (
-        rows.filter(F.col("composite_risk_score").isNull())
-        .withColumn("risk_decile", F.lit(None).cast("int"))
-        .withColumn("risk_tier", F.lit(None).cast("string"))
-    )
-    return ranked.unionByName(unscored)
+    score = F.col("composite_risk_score")
+    order = [score.asc_nulls_last(), F.col("customer_id").asc(), F.col("snapshot_month").asc()]
+    ranked = with_ntile(rows, order, 10, "risk_decile", among=score.isNotNull())
+    return ranked.withColumn("risk_tier", F.when(F.col("risk_decile").isNotNull(), decile_tier(F.col("risk_decile"))))
 
 
 def risk_tier_decile(scores: DataFrame) -> DataFrame:
