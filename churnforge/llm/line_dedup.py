@@ -106,7 +106,8 @@ def similar_earlier(sets: DataFrame, similarity: float) -> DataFrame:
     """
     earlier = lambda pairs: verified(pairs, sets, similarity).filter("o_place < place").select("node").distinct()
     tokens = prefixes(sets, similarity)
-    lead = tokens.groupBy("token").agg(F.min(F.struct("place", "node", "size", "at")).alias("lead")).select("token", "lead.*")
+    row = F.struct("place", *(c for c in tokens.columns if c not in ("place", "token")))
+    lead = tokens.groupBy("token").agg(F.min(row).alias("lead")).select("token", "lead.*")
     tokens = tokens.drop("place")
     settled = materialize(earlier(possible_pairs(tokens, lead, similarity)))
     rest = tokens.join(settled, "node", "left_anti")

@@ -177,7 +177,7 @@ def near_duplicate_classes(
     far = materialize(far.select("bucket", "node").distinct())
     around = slots.join(far.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
     near = materialize(with_shared(rarest_first(sets.join(around, "node", "left_semi"))))
-    tokens = materialize(prefixes(near.join(groups, "node"), similarity))
+    tokens = materialize(prefixes(near.join(groups, "node"), similarity, mark_words=8))
     rest = tokens.join(far.select("node").distinct(), "node", "left_semi")
     links = materialize(links.union(verified(possible_pairs(rest, tokens, similarity), sets, similarity)))
     member = (

@@ -2,8 +2,9 @@
 
 A set is an array of 32-bit tokens, the rarest first.  Two sets whose Jaccard
 similarity reaches a bound share one of their first tokens, so sets are joined
-on those prefixes.  Their sizes and the places of the shared token bound how
-similar a pair can be and drop most pairs within the join; the rest are verified.
+on those prefixes.  Their sizes, the places of the shared token and small
+bitmaps of the sets bound how similar a pair can be and drop nearly all other
+pairs within the join; the rest are verified.
 """
 
 from __future__ import annotations
@@ -79,16 +80,29 @@ def with_shared(sets: DataFrame) -> DataFrame:
     return sets.join(alone, "node", "left").select("*", (F.size("tokens") - F.coalesce("alone", F.lit(0))).alias("shared")).drop("alone")
 
 
-def prefixes(sets: DataFrame, similarity: float) -> DataFrame:
-    """``sets`` by the tokens on which they are joined: their size, and the token with its place, for tokens."""
+def _mark(word: int, words: int) -> Column:
+    """Part ``word`` of a set's bitmap: a bit is set where an odd number of its tokens fall on it."""
+    place = f"shiftrightunsigned(t, {27 - words.bit_length()})"
+    return F.expr(f"aggregate(tokens, 0L, (a, t) -> IF(shiftrightunsigned({place}, 6) = {word}, a ^ shiftleft(1L, {place}), a))")
+
+
+def prefixes(sets: DataFrame, similarity: float, mark_words: int = 1) -> DataFrame:
+    """``sets`` by the tokens on which they are joined: their size, and the token with its place, for tokens.
+
+    Each row has the set's bitmap too, in ``mark_words`` (a power of two) longs
+    ``mark0``...  Bitmaps tell sets apart as long as similar ones may differ in
+    fewer tokens than about half their bits: one long for lines, more for texts.
+    """
     size = F.size("tokens")
     length = (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
     rest = [c for c in sets.columns if c != "tokens"]
-    return sets.select(*rest, size.alias("size"), F.posexplode(F.slice("tokens", F.lit(1), length)).alias("at", "token"))
+    marks = [_mark(k, mark_words).alias(f"mark{k}") for k in range(mark_words)]
+    leading = sets.select(*rest, size.alias("size"), *marks, F.slice("tokens", F.lit(1), length).alias("__first"))
+    return leading.select("*", F.posexplode("__first").alias("at", "token")).drop("__first")
 
 
 def possible_pairs(some: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
-    """(node, other) of prefixes that share a token and may be similar enough by their sizes and places.
+    """(node, other) of prefixes that share a token and may be similar enough by their sizes, places and bitmaps.
 
     Where both have a ``group``, pairs within one are left out; where they have
     ``shared``, it bounds their similarity too.
@@ -97,9 +111,13 @@ def possible_pairs(some: DataFrame, others: DataFrame, similarity: float) -> Dat
     others = others.select("token", *(F.col(c).alias(f"o_{c}") for c in others.columns if c != "token"))
     x, y, i, j = map(F.col, ("size", "o_size", "at", "o_at"))
     common = F.least(i, j) + F.least(x - i, y - j)
-    alike = (common >= _least_common(x, y, similarity)) & (F.least(x, y) >= F.greatest(x, y) * similarity - 1e-9)
     if "shared" in some.columns:
         common = F.least(common, "shared", "o_shared")
+    # Every bit in which two bitmaps differ takes a token that only one of the sets has.
+    marks = [c for c in some.columns if c.startswith("mark")]
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"o_{c}"))) for c in marks), F.lit(0))
+    least = _least_common(x, y, similarity)
+    alike = (common >= least) & (F.least(x, y) >= F.greatest(x, y) * similarity - 1e-9) & (differing <= x + y - 2 * least)
     pairs = some.join(others, "token").filter(alike & apart)
     return pairs.select("node", F.col("o_node").alias("other")).distinct()
 
