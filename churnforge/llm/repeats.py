@@ -140,9 +140,8 @@ def repeated_spans(source: DataFrame, width: int) -> DataFrame:
     ``source`` has id, text_hash and text.
     """
     kind = source.schema["id"].dataType.simpleString()
-    suffixes = materialize(
-        source.mapInArrow(_suffixes(width), f"id {kind}, text_hash long, low int, high int, anchor long, stretch long")
-    )
+    # Read twice: finding the suffixes again costs less than storing them.
+    suffixes = source.mapInArrow(_suffixes(width), f"id {kind}, text_hash long, low int, high int, anchor long, stretch long")
     stretches = materialize(
         suffixes.groupBy("anchor", "stretch").agg(F.min("id").alias("least"), F.count("*").alias("n"))
     )
