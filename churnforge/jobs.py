@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnforge.functions.dates import utc_date
 from churnforge.plans import (
     approx, descriptive, diagnostic, generators, incremental, landing, model, monthly, predictive,
-    prescriptive, quality, risk, snapshot,
+    prescriptive, publish, quality, risk, snapshot,
 )
 from churnforge.plans.warehouse import Warehouse
 from churnforge.schemas import FEEDS
@@ -66,6 +66,23 @@ def load_payment_attempts(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).payments
 
 
+def quarantined_subscribers(spark: SparkSession, base: str) -> DataFrame:
+    return _wh(spark, base).quarantined_subscribers
+
+
+def quarantined_tickets(spark: SparkSession, base: str) -> DataFrame:
+    return _wh(spark, base).quarantined_tickets
+
+
+def quarantined_payments(spark: SparkSession, base: str) -> DataFrame:
+    return _wh(spark, base).quarantined_payments
+
+
+def publish_warehouse(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Store every warehouse table and quarantine under ``root`` (a fresh folder when not given)."""
+    return publish.publish(_wh(spark, base), root or scratch_path(spark, "warehouse"))
+
+
 def load_survey_replies(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).surveys
 

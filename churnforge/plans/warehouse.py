@@ -55,6 +55,11 @@ class Warehouse:
     def current(self) -> DataFrame:
         return self._table(self.landed[0])
 
+    @cached_property
+    def quarantined_subscribers(self) -> DataFrame:
+        """Current customer rows that break value rules, with the rules' names."""
+        return self.landed[1]
+
     @cached_property
     def clean(self) -> DataFrame:
         return self._table(cleaning.clean_subscribers(self.current))
@@ -80,6 +85,16 @@ class Warehouse:
     def payments(self) -> DataFrame:
         return self._table(facts.load_payment_attempts(self.feed("payment_attempt"), self.clean)[0])
 
+    @cached_property
+    def quarantined_tickets(self) -> DataFrame:
+        """Tickets that the fact leaves out, with the reason."""
+        return facts.load_support_tickets(self.feed("support_ticket"), self.clean, self.themes)[1]
+
+    @cached_property
+    def quarantined_payments(self) -> DataFrame:
+        """Payment attempts of unknown customers or without a valid status, with the reason."""
+        return facts.load_payment_attempts(self.feed("payment_attempt"), self.clean)[1]
+
     @cached_property
     def surveys(self) -> DataFrame:
         return self._table(facts.load_survey_replies(self.feed("survey_reply"), self.clean))
