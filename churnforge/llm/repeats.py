@@ -86,7 +86,7 @@ def _passages(width: int):
             for part in slices(batch):
                 words = find_words(part.column("text"), VISIBLE)
                 runs = part.column("runs")
-                text = np.repeat(np.arange(part.num_rows), runs.value_lengths().to_numpy(zero_copy_only=False))
+                text = np.repeat(np.arange(part.num_rows), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
                 low, high = (runs.flatten().field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in (0, 1))
                 n = high - low + 1
                 at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)
@@ -155,8 +155,9 @@ def repeated_spans(source: DataFrame, width: int) -> DataFrame:
     whole = found.filter("later").select("id", "text_hash", "low", (F.col("high") + width).alias("end"))
 
     runs = found.filter("NOT later AND branches > 1").groupBy("id", "text_hash").agg(F.collect_set(F.struct("low", "high")).alias("runs"))
-    texts = source.join(runs, ["id", "text_hash"]).select("id", "text_hash", "text", "runs")
-    passages = materialize(texts.mapInArrow(_passages(width), f"id {kind}, text_hash long, at int, passage long"))
+    # A left join, as for the removal: so both read the same shuffle of the texts.
+    texts = source.join(runs, ["id", "text_hash"], "left").select("id", "text_hash", "text", "runs")
+    passages = texts.mapInArrow(_passages(width), f"id {kind}, text_hash long, at int, passage long")
     deep = passages.groupBy("passage").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
     parts = passages.join(deep, "passage").filter("id > least").select("id", "text_hash", F.col("at").alias("low"), (F.col("at") + width).alias("end"))
     return whole.union(parts)
