@@ -25,7 +25,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.llm.components import connected_components
@@ -123,7 +123,11 @@ def _unit_sets(width: int):
     return run
 
 
-def near_duplicate_classes(
+def _wordless(text_col: str) -> Column:
+    return ~F.coalesce(text_col, F.lit("")).rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]")
+
+
+def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -132,17 +136,15 @@ def near_duplicate_classes(
     coordinates: int = 120,
     rows: int = 5,
 ) -> DataFrame:
-    """Class of every document: (id, text_hash, class_id), one row per row of ``docs``.
+    """Group of every document that has words: (id, text_hash, component), one row per row of ``docs``.
 
     Words are runs of letters and digits in lower case; documents are linked
     when their weighted ``width``-word shingles have a Jaccard similarity of at
-    least ``similarity``, and a class is all that links join.  ``class_id`` is
-    the least id in the class.  A text of fewer words is one shingle.
-    Documents without words (null and empty texts too) stand alone: their class
-    is their own id.  Repeated rows and repeated ids each keep their row.
-    ``text_hash`` (xxhash64 of the text) tells rows with the same id apart.
-    With 24 bands of 5, a pair at 0.8 shares a bucket with a probability above
-    0.9999.
+    least ``similarity``, and a group is all that links join.  A text of fewer
+    words is one shingle.  ``component`` depends on texts alone, so documents
+    that share an id or have none are told apart.  ``text_hash`` is xxhash64 of
+    the text.  With 24 bands of 5, a pair at 0.8 shares a bucket with a
+    probability above 0.9999.
     """
     source = docs.select(
         F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
@@ -185,20 +187,36 @@ def near_duplicate_classes(
         .join(connected_components(links.toDF("a", "b")), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
-    member = materialize(member)
+    return materialize(member.select("id", "text_hash", "component"))
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Class of every document: (id, text_hash, class_id), one row per row of ``docs``.
+
+    Classes are those of ``near_duplicate_groups``, which takes the same
+    options; ``class_id`` is the least id in the class.  Documents without words
+    (null and empty texts too) stand alone: their class is their own id.
+    Repeated rows and repeated ids each keep their row; ``text_hash`` tells rows
+    with the same id apart.
+    """
+    member = near_duplicate_groups(docs, id_col, text_col, **options)
     least = member.groupBy("component").agg(F.min("id").alias("class_id"))
     classes = member.join(least, "component").select("id", "text_hash", "class_id")
-    wordless = source.filter(~F.coalesce("text", F.lit("")).rlike(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"))
-    return classes.union(wordless.select("id", "text_hash", F.col("id").alias("class_id")))
+    alone = docs.filter(_wordless(text_col)).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(id_col).alias("class_id")
+    )
+    return classes.union(alone)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class: that of the least id, then text hash.
+    """``docs`` with one document of each near-duplicate group: that of the least id, then text hash.
 
-    Documents without words stay, each once per id; the columns of ``docs`` are unchanged.
+    A document without an id is taken only where none of its group has one.
+    Documents without words all stay; the columns of ``docs`` are unchanged.
     """
-    classes = near_duplicate_classes(docs, id_col, text_col, **options)
-    same = classes.groupBy("class_id", "id", "text_hash").agg(F.count("*").alias("n_rows"))
-    stay = same.groupBy("class_id").agg(F.min(F.struct("id", "text_hash", "n_rows")).alias("row"))
+    member = near_duplicate_groups(docs, id_col, text_col, **options)
+    same = member.groupBy("component", "id", "text_hash").agg(F.count("*").alias("n_rows"))
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash", "n_rows")
+    stay = same.groupBy("component").agg(F.min(row).alias("row"))
     plan = materialize(stay.select("row.id", "row.text_hash", F.lit(1).alias("copies"), "row.n_rows"))
-    return take_copies(docs, plan, id_col, text_col)
+    return take_copies(docs, plan, id_col, text_col).union(docs.filter(_wordless(text_col)))

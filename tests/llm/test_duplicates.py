@@ -60,6 +60,14 @@ def test_one_document_of_each_class_stays(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_or_none_all_stay(spark):
+    rows = [(i, prose(700 + k, 40)) for k, i in enumerate([None] * 8 + [5] * 4 + [6])]
+    copies = [(None, rows[12][1]), (None, rows[0][1]), (7, rows[8][1])]
+    wordless = [(None, None), (None, ""), (5, "..."), (5, None)]
+    left = drop_near_duplicates(documents(spark, rows + copies + wordless)).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in left), key=str) == sorted(rows + wordless, key=str)
+
+
 def _kept_lines(rows, similarity=0.8):
     seen, result = [], []
     for i, text in sorted(rows, key=lambda r: (r[0] is None, r[0])):
