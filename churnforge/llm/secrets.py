@@ -75,7 +75,8 @@ def known_secrets(text: Column) -> Column:
 def labelled_runs(docs: DataFrame, text_col: str = "text", sample: int = 20_000) -> DataFrame:
     """(value, secret) to train on: runs of the corpus, labelled by whether a known form covers them.
 
-    At most ``sample`` of either label, taken in the order of a hash.
+    At most ``sample`` different ones of either label, taken in the order of a
+    hash; a value counts once however often the corpus repeats it.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = F.transform(
@@ -84,7 +85,7 @@ def labelled_runs(docs: DataFrame, text_col: str = "text", sample: int = 20_000)
     )
     named = lambda values, secret: F.transform(values, lambda v: F.struct(v.alias("value"), F.lit(secret).alias("secret")))
     words = F.regexp_extract_all(text, F.lit("(?<![A-Za-z0-9+/_.=-])[A-Za-z_-]{12,}(?![A-Za-z0-9+/_=-])"), F.lit(0))
-    rows = docs.select(F.explode(F.concat(named(known, True), named(words, False))).alias("row")).select("row.*")
+    rows = docs.select(F.explode(F.concat(named(known, True), named(words, False))).alias("row")).select("row.*").distinct()
     order = F.xxhash64("value")
     return rows.filter("secret").orderBy(order).limit(sample).union(rows.filter("NOT secret").orderBy(order).limit(sample))
 

@@ -144,6 +144,14 @@ def test_known_secrets_equal_plain_search(spark):
     assert secrets.find_secrets(docs.limit(0), [0.0] * secrets._N**2).count() == 0
 
 
+def test_models_train_on_different_values(spark):
+    names = ["_".join(WORDS[k : k + 4]) for k in range(30)]
+    keys = [hashlib.sha256(str(k).encode()).hexdigest() for k in range(30)]
+    docs = documents(spark, [(k, f"{' '.join(names)} {' '.join(keys)}") for k in range(20)])
+    got = secrets.labelled_runs(docs, sample=25).collect()
+    assert len(got) == len(set(got)) == 50 and sum(r["secret"] for r in got) == 25
+
+
 def test_models_tell_random_strings_from_identifiers(spark):
     key = lambda n: re.sub("[^A-Za-z0-9]", "", __import__("base64").b64encode(hashlib.sha512(str(n).encode()).digest()).decode())[:32]
     name = lambda n: "_".join(WORDS[(n * p) % len(WORDS)] for p in (3, 7, 11, 13, 17, 19))
