@@ -33,9 +33,17 @@ _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td"
 _ENDS_P = _BLOCKS - {"br", "caption", "td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
 # Words in class, id or role that mark what isn't part of an article.
 _ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|topbar|toolbar|comments?|disqus|respond|related|recommended|share|sharing|social|widget|pagination|pager)(?:$|[\s_-])"
+    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo(?:tion)?|banner"
+    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|topbar|toolbar|share|sharing|social|widget|pagination|pager)(?:$|[\s_-])"
 )
+# Those of parts that can be long prose.
+_REMARKS = re.compile(
+    r"(?:^|[\s_-])(?:cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|comments?|disqus|respond|related|recommended)(?:$|[\s_-])"
+)
+# Labels that say what a part has or lacks, not what it is.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+")
+# Characters from which a text counts as prose wherever it stands.
+_PROSE = 80
 _ARTICLE = frozenset(("article", "main"))
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
@@ -43,20 +51,22 @@ _LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|
 
 
 class _Node:
-    __slots__ = ("chars", "children", "density", "link_chars", "link_tags", "name", "parent", "tags")
+    __slots__ = ("aside", "chars", "children", "density", "link_chars", "link_tags", "name", "parent", "tags")
 
-    def __init__(self, name: str, parent: _Node | None):
-        self.name, self.parent, self.children = name, parent, []
+    def __init__(self, name: str, parent: _Node | None, aside: re.Pattern | None = None):
+        self.name, self.parent, self.children, self.aside = name, parent, [], aside
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
-def _is_aside(attributes: str) -> bool:
-    return any(_ASIDE.search("".join(m.groups("")).lower()) for m in _LABELS.finditer(attributes))
+def _aside(attributes: str) -> re.Pattern | None:
+    """The words that mark an element as no part of an article, if any do."""
+    labels = [_LAYOUT.sub("", "".join(m.groups("")).lower()) for m in _LABELS.finditer(attributes)]
+    return next((words for words in (_REMARKS, _ASIDE) if any(map(words.search, labels))), None)
 
 
 def _tree(page: str) -> _Node:
-    """Elements and texts of a page, without those that can't be part of an article."""
+    """Elements and texts of a page, without elements that never hold an article."""
     root = here = _Node("body", None)
     skipped: list[str] = []  # open elements inside one that is left out, itself first
     at = 0
@@ -96,7 +106,7 @@ def _tree(page: str) -> _Node:
             continue
         if name in ("html", "body"):
             continue
-        if name in _SKIPPED or _is_aside(attributes):
+        if name in _SKIPPED:
             skipped = [name]
             continue
         ends = _ENDS.get(name, frozenset()) | ({"p"} if name in _ENDS_P else frozenset())
@@ -105,7 +115,7 @@ def _tree(page: str) -> _Node:
             node = node.parent
         if node.parent and node.name in ends:
             here = node.parent
-        node = _Node(name, here)
+        node = _Node(name, here, _aside(attributes))
         here.children.append(node)
         here = node
     return root
@@ -141,6 +151,27 @@ def _measure(nodes: list[_Node]) -> None:
             node.density = max(0.0, node.chars / max(node.tags, 1) * math.log(max(ratio, 1.0)) / math.log(max(base, 1.0) + 1))
 
 
+def _without_asides(root: _Node) -> list[_Node]:
+    """Nodes of the page without the parts that their labels mark as no article.
+
+    A part with most of the page's text is no such part: its label speaks of the
+    layout.  Comments and notices can be longer than the article, so they go
+    first and must hold nearly everything to stay.  Short ones never stay.
+    """
+    nodes = _in_order(root)
+    for aside, share in ((_REMARKS, 0.95), (_ASIDE, 0.6)):
+        if any(n.aside is aside for n in nodes):
+            _measure(nodes)
+            least = max(share * (root.chars - root.link_chars), _PROSE)
+            for node in nodes:
+                node.children = [
+                    c for c in node.children if isinstance(c, str) or c.aside is not aside or c.chars - c.link_chars > least
+                ]
+            nodes = _in_order(root)
+    _measure(nodes)
+    return nodes
+
+
 def _article(nodes: list[_Node]) -> list[_Node]:
     """The nodes that make up the article, in page order."""
     sums = [sum(c.density for c in n.children if not isinstance(c, str)) for n in nodes]
@@ -182,8 +213,7 @@ def _blocks(node: _Node) -> list[str]:
 
 def main_text(page: str) -> str:
     """The article of one page: a line for each block."""
-    nodes = _in_order(_tree(page))
-    _measure(nodes)
+    nodes = _without_asides(_tree(page))
     if not nodes[0].chars:
         return ""
     return "\n".join(line for node in _article(nodes) for line in _blocks(node))

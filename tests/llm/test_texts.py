@@ -60,7 +60,7 @@ ARTICLE = "<h1>Title &amp; more</h1><p>First <b>bold</b>\n text, long enough to
         (f"<header>Site</header><main>{ARTICLE}<section class='comments'><p>Nice post, thank you all</p></section></main>", None),
         (f"<div class='cookie notice'><p>We use cookies<div>ok</div></div><ARTICLE>{ARTICLE}<form>Mail</form><script>a='</p>'</script></ARTICLE>", None),
         (f"<ul class=menu><li>One<li>Two</ul><article>{ARTICLE}<style>p{{}}</style><!-- <p>no</p> --></article><aside>More</aside>", None),
-        ("", ""), (None, ""), ("plain &lt;words&gt; only", "plain <words> only"), ("<nav>Menu</nav>", ""), ("<p>a<p>b<li>c", "a\nb\nc"),
+        ("", ""), (None, ""), ("plain &lt;words&gt; only", "plain <words> only"), ("<nav>Menu</nav>", ""), ("<ul class=menu><li>One<li>Two</ul>", ""), ("<p>a<p>b<li>c", "a\nb\nc"),
         ("<article><p>x &#233; &am</article>", "x é &am"),
     ],
 )
@@ -68,6 +68,28 @@ def test_main_text_of_a_page(page, text):
     assert main_text(page or "") == ("Title & more\nFirst bold text, long enough to read.\nSecond\npart" if text is None else text)
 
 
+def _paragraphs(first, n, words=40):
+    return [" ".join(prose(first + k, words).split()) for k in range(n)]
+
+
+def _tagged(texts):
+    return "".join(f"<p>{t}</p>" for t in texts)
+
+
+@pytest.mark.parametrize("label", ["content with-sidebar", "layout has-sidebar", "site no-comments", "content-sidebar-wrap", "page-comments-open"])
+def test_wrappers_named_after_other_parts_keep_the_article(label):
+    texts = _paragraphs(10, 4)
+    aside = f"<div class=sidebar><p>{prose(1, 20)}</p></div><div id=comments>{_tagged(_paragraphs(50, 2, 15))}</div>"
+    page = f"<body><div>Our site</div><div class='{label}'><div class=text>{_tagged(texts)}</div>{aside}</div></body>"
+    lines = main_text(page).split("\n")
+    assert [t for t in lines if t != "Our site"] == texts
+
+
+def test_long_comments_are_no_article():
+    texts = _paragraphs(10, 2)
+    assert main_text(f"<div><div>{_tagged(texts)}</div><div class=comments>{_tagged(_paragraphs(50, 12))}</div></div>").split("\n") == texts
+
+
 def test_main_text_of_odd_rows(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     pages = spark.createDataFrame([(1, None, "u", "x"), (2, deep, None, "x"), (2, deep, None, "x"), (3, "<p>" + prose(1, 50_000), "u", "x")], "page_id long, html string, url string, text string")
