@@ -3,7 +3,9 @@
 Prose has many characters for each tag, and few of them in links.  Every node
 of a page gets such a density; the node whose children have the largest sum of
 densities holds the article.  What stands beside it on the way up to the body
-belongs to the article too if it is as dense as the least dense node on that way.
+belongs to the article too if it is as dense as the least dense node on that way,
+or is prose, a heading or a short text right beside it.  Where the densest node
+lies in an <article> or <main>, all such elements of the page are the article.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ _REMARKS = re.compile(
 )
 # Labels that say what a part has or lacks, not what it is.
 _LAYOUT = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Characters from which a text counts as prose wherever it stands.
 _PROSE = 80
 _ARTICLE = frozenset(("article", "main"))
@@ -172,6 +175,42 @@ def _without_asides(root: _Node) -> list[_Node]:
     return nodes
 
 
+def _pieces(children: list[_Node | str]) -> Iterator[list[_Node | str]]:
+    """Children in pieces: each block, and each run of text and inline elements between blocks."""
+    run = []
+    for child in children:
+        if isinstance(child, str) or child.name not in _BLOCKS:
+            run.append(child)
+            continue
+        if run:
+            yield run
+        yield [child]
+        run = []
+    if run:
+        yield run
+
+
+def _is_heading(piece: list[_Node | str]) -> bool:
+    return not isinstance(piece[0], str) and piece[0].name in _HEADINGS
+
+
+def _beside(children: list[_Node | str], near: bool, least: float) -> list[list[_Node | str]]:
+    """The pieces beside the densest node that belong to the article.
+
+    Those are dense ones and prose; right beside that node, short texts and
+    headings too, and further up headings.  Mere links never belong to it.
+    """
+    kept = []
+    for piece in _pieces(children):
+        inner = [c for c in piece if not isinstance(c, str)]
+        chars = sum(len(c.strip()) if isinstance(c, str) else c.chars for c in piece)
+        plain = chars - sum(c.link_chars for c in inner)
+        dense = len(piece) == 1 and bool(inner) and inner[0].density >= least
+        if chars and (dense or (2 * plain > chars and (near or _is_heading(piece) or plain >= _PROSE))):
+            kept.append(piece)
+    return kept
+
+
 def _article(nodes: list[_Node]) -> list[_Node]:
     """The nodes that make up the article, in page order."""
     sums = [sum(c.density for c in n.children if not isinstance(c, str)) for n in nodes]
@@ -179,13 +218,33 @@ def _article(nodes: list[_Node]) -> list[_Node]:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    marked = next((node for node in path if node.name in _ARTICLE), None)
-    if marked:  # a page that says where its article is means all of it
-        return [marked]
+    marked = [node for node in path if node.name in _ARTICLE]
+    if marked:  # a page that says where its article is means all of it, but not mere links to others
+        return [n for n in _outermost(nodes[0]) if n is marked[-1] or 2 * n.link_chars < n.chars]
     least = min(node.density for node in path)
-    beside = [c for up in path[1:] for c in up.children if not isinstance(c, str) and c not in path and c.density >= least]
-    chosen = {id(n) for n in [best, *beside]}
-    return [n for n in nodes if id(n) in chosen]
+    before, after = [], []
+    for below, up in zip(path, path[1:]):
+        at = next(k for k, c in enumerate(up.children) if c is below)
+        before += reversed(_beside(up.children[:at], below is best, least))
+        after += _beside(up.children[at + 1 :], below is best, least)
+    while after and _is_heading(after[-1]):  # what it heads was left out
+        after.pop()
+    whole = _Node("body", None)
+    for piece in [*reversed(before), [best], *after]:
+        whole.children += piece
+    return [whole]
+
+
+def _outermost(root: _Node) -> list[_Node]:
+    """The elements of a page that say they are its article, none inside another."""
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        if node.name in _ARTICLE:
+            found.append(node)
+        else:
+            stack += [c for c in reversed(node.children) if not isinstance(c, str)]
+    return found
 
 
 def _blocks(node: _Node) -> list[str]:

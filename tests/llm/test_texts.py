@@ -90,6 +90,20 @@ def test_long_comments_are_no_article():
     assert main_text(f"<div><div>{_tagged(texts)}</div><div class=comments>{_tagged(_paragraphs(50, 12))}</div></div>").split("\n") == texts
 
 
+def test_headings_and_short_texts_beside_the_article_stay():
+    texts, lead = _paragraphs(10, 5, 60), _paragraphs(30, 1, 25)[0]
+    links = "<ul><li><a href=/a>Another story to read</a><li><a href=/b>And one more of them</a></ul>"
+    page = f"<body>{links}<div><h1>A heading of the page</h1><p>{lead}</p><div>{_tagged(texts)}</div><h3>Read on</h3>{links}</div></body>"
+    assert main_text(page).split("\n") == ["A heading of the page", lead, *texts]
+
+
+def test_all_article_parts_stay():
+    one, two = _paragraphs(10, 4), _paragraphs(20, 2, 15)
+    parts = f"<article>{_tagged(one)}</article><article>{_tagged(two)}</article>"
+    for page in (f"<main>{parts}</main>", f"<div>{parts}</div>"):
+        assert main_text(page).split("\n") == one + two
+
+
 def test_main_text_of_odd_rows(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     pages = spark.createDataFrame([(1, None, "u", "x"), (2, deep, None, "x"), (2, deep, None, "x"), (3, "<p>" + prose(1, 50_000), "u", "x")], "page_id long, html string, url string, text string")
