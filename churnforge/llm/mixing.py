@@ -19,6 +19,9 @@ from churnforge.llm.rows import RUN_ROWS, hashed_run, take_copies, with_sum_befo
 from churnforge.sources.store import materialize
 
 _GOLDEN = (math.sqrt(5) - 1) / 2
+_STRIDE = 2**20
+#: Slots that a source's target fills at least, where it has as many words.
+_LEAST_SLOTS = 64
 
 
 def cyclic_weights(sources: DataFrame, cycle: int = 3) -> DataFrame:
@@ -65,7 +68,8 @@ def schedule(sources: DataFrame) -> DataFrame:
     # Shares and points meet in cells of [0, 1), as many as there are sources.
     cell = lambda x: F.least(F.floor(x * F.col("cells")), F.col("cells") - 1)
     cells = shares.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high"))))).drop("n_slots", "cells")
-    point = (F.col("id") + 0.5) * _GOLDEN
+    # Whole strides apart, so that fractions stay exact in long schedules.
+    point = F.expr(f"id DIV {_STRIDE}") * (_STRIDE * _GOLDEN % 1) + (F.col("id") % _STRIDE + 0.5) * _GOLDEN
     n_cells = shares.count()
     points = sources.sparkSession.range(total).select(
         F.col("id").alias("slot"), (point - F.floor(point)).alias("point")
@@ -83,8 +87,7 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
     most: int = 3,
-    slots: int = 1_000_000,
-    min_block: int = 64,
+    block: int = 64,
 ) -> DataFrame:
     """How many words of every document the mix takes, repeats counted.
 
@@ -93,8 +96,9 @@ def mix_sources(
     text: 0, of which nothing is taken).  Sources weigh 1, 2, 3 and again in
     code point order, a null source last and one like the others; their
     targets share the size of the whole corpus, and nothing is taken more than
-    ``most`` times.  The schedule has about ``slots`` slots, fewer where blocks
-    would hold under ``min_block`` words.  The order is a hash, so reruns agree.
+    ``most`` times.  Blocks hold about ``block`` words however large the corpus
+    is, and fewer in small sources, so that these meet their targets too.  The
+    order is a hash, so reruns agree.
     """
     words = F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     base = docs.select(
@@ -103,9 +107,9 @@ def mix_sources(
     base = materialize(base.withColumn("shuffle", F.xxhash64("id", "text_hash", F.lit(42))))
     sources = base.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     sources = target_sizes(cyclic_weights(sources), most)
-    totals = Window.partitionBy()
-    block = F.greatest(F.lit(min_block), F.ceil(F.sum("source_size").over(totals) / slots))
-    even = F.ceil(F.col("source_size") / F.greatest(F.lit(1), F.round(F.col("source_size") / block)))
+    fine = F.ceil(F.least("source_size", "target") / _LEAST_SLOTS)
+    size = F.greatest(F.lit(1), F.least(F.lit(block), fine))
+    even = F.ceil(F.col("source_size") / F.greatest(F.lit(1), F.round(F.col("source_size") / size)))
     sources = materialize(
         sources.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
         .withColumn("block_size", F.greatest(F.lit(1), even))

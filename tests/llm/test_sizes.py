@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnforge.llm.mixing import mix_sources, mixed_documents
 from churnforge.llm.sharding import assign_shards, number_in_shards
@@ -37,7 +38,7 @@ def test_mix_meets_its_targets(spark):
     docs = documents(spark, _corpus())
     source = {(r["doc_id"], r["text"]): r["source"] for r in docs.collect() if r["doc_id"] and r["doc_id"] >= 100}
     small = docs.filter("doc_id >= 100")
-    got = mix_sources(small, min_block=8).collect()
+    got = mix_sources(small, block=8).collect()
     assert len(got) == small.count()
     sizes, taken, targets = Counter(), Counter(), {}
     by_id = {k[0]: v for k, v in source.items()}
@@ -50,10 +51,18 @@ def test_mix_meets_its_targets(spark):
     for s, target in _targets(sizes).items():
         assert targets[s] == pytest.approx(target)
         assert taken[s] == pytest.approx(target, rel=0.02)
-    again = mix_sources(small.repartition(7), min_block=8).collect()
+    again = mix_sources(small.repartition(7), block=8).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, again))
 
 
+def test_small_sources_meet_their_targets(spark):
+    docs = documents(spark, [(k, prose(k, 70 if k < 300 else 400)) for k in range(400)])
+    docs = docs.withColumn("source", F.when(F.col("doc_id") < 300, F.format_string("s%03d", "doc_id")).otherwise("t"))
+    got = mix_sources(docs).filter("source_size = 70").collect()
+    assert len(got) == 300
+    assert all(r["taken"] == pytest.approx(r["target"], rel=0.1) for r in got)
+
+
 def test_mix_of_odd_and_empty_tables(spark):
     docs = documents(spark, odd_texts())
     got = mix_sources(docs).collect()
