@@ -1,21 +1,19 @@
-"""Removal of passages that repeat across documents, by prefix-partitioned suffix trees.
+"""Removal of passages that repeat across documents, by hashes of anchored windows.
 
-A suffix is what follows a word of a document.  Suffixes that share a prefix of
-``width`` words or more meet in a deep node of the corpus's suffix tree, and
-the passage is a repeat if the node lies below another document too.  The tree
-is built from the top, and every level leaves out what can't reach a deep node:
+A passage of ``width`` words is a repeat if another document has it too.  No
+suffix tree or array is built; equal passages meet by their hashes, and each
+step leaves out what can't be a repeat:
 
 1. Every passage of ``width`` words holds an anchor, a short run of words chosen
-   by its hash alone, so equal passages have it at the same place.  Suffixes are
-   parted by that prefix; one that a single document has is a leaf.
+   by its hash alone, so equal passages have it at the same place.  Passages are
+   parted by that anchor; one that a single document has is no repeat.
 2. Neighbouring passages with one anchor are one stretch.  Where stretches are
-   equal to their ends, the whole edge is a repeat.
-3. Only where stretches with one anchor differ, the tree branches, and the
-   passages of one document of each are taken apart, to their full depth.
+   equal to their ends, all of their passages are repeats.
+3. Only where stretches with one anchor differ, the passages of one document of
+   each are taken apart and compared one by one.
 
-A node is known by the hash of the words that lead to it, and what is kept of
-it is its least document, so subtrees of any size are aggregates and no group
-of suffixes is gathered.
+What is kept of a passage is its hash and its least document, so groups of any
+size are aggregates and none is gathered.
 """
 
 from __future__ import annotations
@@ -140,7 +138,7 @@ def repeated_spans(source: DataFrame, width: int) -> DataFrame:
     ``source`` has id, text_hash and text.
     """
     kind = source.schema["id"].dataType.simpleString()
-    # Read twice: finding the suffixes again costs less than storing them.
+    # Read twice: finding the stretches again costs less than storing them.
     suffixes = source.mapInArrow(_suffixes(width), f"id {kind}, text_hash long, low int, high int, anchor long, stretch long")
     stretches = materialize(
         suffixes.groupBy("anchor", "stretch").agg(F.min("id").alias("least"), F.count("*").alias("n"))
