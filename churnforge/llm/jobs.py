@@ -11,16 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge.llm import chat, mixing, secrets, sharding
+from churnforge.llm.byte_bpe import decode_tokens, encode_texts, read_ranks
 from churnforge.llm.decontaminate import find_contamination
 from churnforge.llm.line_dedup import remove_similar_lines
 from churnforge.llm.main_text import extract_main_text
 from churnforge.llm.near_dedup import near_duplicate_classes
 from churnforge.llm.quality import judge_quality, train_quality_model
+from churnforge.llm.repair import repair_conversations
 from churnforge.llm.repeats import remove_repeats
+from churnforge.llm.search import search_documents
 from churnforge.sources.feeds import feed_path
 
 SHARDS = 40
 
+#: The vocabulary that documents are encoded with.
+RANKS = "byte_bpe_multi_50k.tiktoken"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(folder, name))
@@ -119,3 +125,32 @@ def documents_without_similar_lines(spark: SparkSession, folder: str) -> DataFra
     """Documents without the lines that are similar to an earlier one."""
     kept = remove_similar_lines(read_table(spark, folder, "documents"))
     return kept.select(F.col("id").alias("doc_id"), "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repaired_conversations(messages: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults, cost and edits of every conversation of ``conv_ids``, also of those that have no messages left."""
+    found = repair_conversations(messages)
+    turns = F.array_join(F.transform("turns", lambda t: F.concat_ws(":", t["role"], t["text"])), "\n")
+    found = found.select("*", F.sha2(turns, 256).alias("repaired_sha256")).withColumnRenamed("conv_id", "__id").drop("turns")
+    every = conv_ids.select("conv_id").distinct().join(found, F.col("conv_id").eqNullSafe(F.col("__id")), "left").drop("__id")
+    counts = [f.name for f in every.schema if f.dataType.simpleString() == "bigint" and f.name != "conv_id"]
+    filled = every.fillna(0, counts).fillna({"audit": ""})
+    return filled.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
+
+
+def tokenised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids, and the text that they decode to."""
+    ranks = read_ranks(RANKS)
+    decoded = decode_tokens(encode_texts(read_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select(
+        F.col("id").alias("doc_id"),
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("tokens", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    found = search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(F.col("query").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
