@@ -13,14 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnforge.functions.dates import utc_date
 from churnforge.plans import (
     approx, descriptive, diagnostic, generators, incremental, landing, model, monthly, predictive,
-    prescriptive, publish, quality, risk, snapshot,
+    prescriptive, publish, quality, risk, scoring, snapshot, training,
 )
 from churnforge.plans.warehouse import Warehouse
 from churnforge.schemas import FEEDS
-from churnforge.sources.feeds import feed_path, read_feed_as_stored
+from churnforge.sources.feeds import feed_path, read_csv, read_feed_as_stored, write_csv
 from churnforge.sources.store import TableStore, scratch_path
 from churnforge.streaming import feeds as streaming
 
@@ -36,6 +35,13 @@ def land_subscriber_extract(spark: SparkSession, base: str) -> DataFrame:
     return landing.land_subscriber_extract(w.feed("subscriber_raw"))[0]
 
 
+def land_subscriber_csv(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Export the subscriber extract as CSV files under ``root`` (a fresh folder when not given), and land those."""
+    path = os.path.join(root or scratch_path(spark, "extract"), "subscribers.csv")
+    write_csv(_wh(spark, base).feed("subscriber_raw"), path)
+    return read_csv(spark, path, FEEDS["subscriber_raw"])
+
+
 def clean_subscribers(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).clean
 
@@ -78,9 +84,18 @@ def quarantined_payments(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).quarantined_payments
 
 
+def quarantine_log(spark: SparkSession, base: str) -> DataFrame:
+    return _wh(spark, base).quarantine_log
+
+
 def publish_warehouse(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Store every warehouse table and quarantine under ``root`` (a fresh folder when not given)."""
-    return publish.publish(_wh(spark, base), root or scratch_path(spark, "warehouse"))
+    """Store every warehouse table and quarantine under ``root`` (a fresh folder when not given); their rows."""
+    return publish.row_counts(publish.publish(spark, base, root or scratch_path(spark, "warehouse")))
+
+
+def rebuild_warehouse(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Build all tables anew on what ``root`` keeps from earlier runs; their rows and rejected records."""
+    return publish.rebuild_warehouse(spark, base, root or scratch_path(spark, "warehouse"))
 
 
 def load_survey_replies(spark: SparkSession, base: str) -> DataFrame:
@@ -125,6 +140,16 @@ def risk_tier_decile(spark: SparkSession, base: str) -> DataFrame:
     return snapshot.risk_tier_decile(_wh(spark, base).risk_scores)
 
 
+def snapshot_restatements(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Store the risk tiers as published on the extract day and as they are with all late rows, and compare the two versions."""
+    w = _wh(spark, base)
+    store = TableStore(spark, root or scratch_path(spark, "restatements"))
+    store.write(snapshot.risk_tier_decile(Warehouse(spark, base, w.as_of, until=w.as_of).risk_scores), "risk_tiers")
+    published = TableStore(spark, store.root, max(store.versions()))
+    store.write(snapshot.risk_tier_decile(w.risk_scores), "risk_tiers")
+    return snapshot.snapshot_restatements(published.read("risk_tiers"), store.read("risk_tiers"))
+
+
 def build_customer_monthly_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).snapshot
 
@@ -501,14 +526,7 @@ def simulate_usage_monthly(spark: SparkSession, base: str) -> DataFrame:
 
 def calendar_dimension(spark: SparkSession, base: str) -> DataFrame:
     """Daily calendar over all dates of the feeds, stored as a table."""
-    w = _wh(spark, base)
-    days = {"subscriber_raw": "signup_date", "support_ticket": "ticket_date", "payment_attempt": "payment_date",
-            "survey_reply": "survey_date", "usage_daily": "usage_date"}
-    dates = [w.feed(name).select(day) for name, day in days.items()]
-    dates.append(w.feed("churn_prediction").select(utc_date(F.col("scored_at"))))
-    store = TableStore(spark, scratch_path(spark, "calendar"))
-    store.write(monthly.calendar_dimension(dates), "calendar")
-    return store.read("calendar")
+    return _wh(spark, base).calendar
 
 
 def mrr_movements(spark: SparkSession, base: str) -> DataFrame:
@@ -545,62 +563,66 @@ def check_score_ranges(spark: SparkSession, base: str) -> DataFrame:
 
 # -- streams ---------------------------------------------------------------------
 
-def _stream(spark: SparkSession, base: str, feed: str, sink_of, table_of, name: str) -> DataFrame:
-    """Run one feed stream to completion into a fresh store under the checkpoint folder."""
-    root = scratch_path(spark, name)
+def _stream(spark: SparkSession, base: str, root: str | None, feed: str, sink_of, table_of, name: str) -> DataFrame:
+    """Merge what is new in a feed into the store under ``root``, which a later call goes on from (fresh when not given)."""
+    root = root or scratch_path(spark, name)
     store = TableStore(spark, os.path.join(root, "tables"))
     streaming.run_feed_stream(spark, feed_path(base, feed), feed, sink_of(store), os.path.join(root, "checkpoint"))
     return table_of(store)
 
 
-def stream_usage_daily_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return _stream(spark, base, "usage_daily", streaming.UsageSink, streaming.usage_daily_table, "usage-upsert")
+def stream_usage_daily_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return _stream(spark, base, root, "usage_daily", streaming.UsageSink, streaming.usage_daily_table, "usage-upsert")
 
 
-def stream_usage_monthly_rollup(spark: SparkSession, base: str) -> DataFrame:
+def stream_usage_monthly_rollup(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     return _stream(
-        spark, base, "usage_daily", lambda store: streaming.UsageSink(store, monthly=True),
+        spark, base, root, "usage_daily", lambda store: streaming.UsageSink(store, monthly=True),
         streaming.usage_monthly_table, "usage-monthly",
     )
 
 
-def stream_ticket_counts_monthly(spark: SparkSession, base: str) -> DataFrame:
-    return _stream(spark, base, "support_ticket", streaming.TicketCountSink, streaming.ticket_counts_table, "ticket-counts")
+def stream_ticket_counts_monthly(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    return _stream(spark, base, root, "support_ticket", streaming.TicketCountSink, streaming.ticket_counts_table, "ticket-counts")
 
 
-def stream_failed_payments_monthly(spark: SparkSession, base: str) -> DataFrame:
+def stream_failed_payments_monthly(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     return _stream(
-        spark, base, "payment_attempt", streaming.PaymentCountSink, streaming.payment_counts_table, "payment-counts"
+        spark, base, root, "payment_attempt", streaming.PaymentCountSink, streaming.payment_counts_table, "payment-counts"
     )
 
 
 # -- incremental merges ----------------------------------------------------------
 
-def merge_subscriber_extract(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert every extract of the subscriber feed into a fresh stored customer dimension."""
-    store = TableStore(spark, scratch_path(spark, "customer-dim"))
+def merge_subscriber_extract(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Upsert every extract of the subscriber feed into the customer dimension under ``root`` (fresh when not given)."""
+    store = TableStore(spark, root or scratch_path(spark, "customer-dim"))
     incremental.merge_subscriber_extract(store, _wh(spark, base).feed("subscriber_raw"))
     return incremental.customer_dim_table(store)
 
 
-def incremental_ticket_merge(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the ticket feed into a fresh ticket fact in three ingestion batches, then report the fact."""
+def incremental_ticket_merge(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Merge the tickets that are new since the last call with ``root`` into the fact there, in up to three batches."""
     w = _wh(spark, base)
     raw = w.feed("support_ticket")
-    store = TableStore(spark, scratch_path(spark, "ticket-merge"))
+    store = TableStore(spark, root or scratch_path(spark, "ticket-merge"))
     for cut in incremental.ingestion_cuts(raw, [0.5, 0.9]) + [None]:
         incremental.merge_new_tickets(store, raw, w.clean, cut)
     return incremental.ticket_fact_table(store)
 
 
-def refresh_snapshot_months(spark: SparkSession, base: str) -> DataFrame:
-    """Build the snapshot from rows ingested by the extract day, then refresh it with every later row."""
+def refresh_snapshot_months(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Bring the snapshot under ``root`` up to date with all rows that came since the last call.
+
+    The first call builds it from the rows ingested by the extract day and refreshes it with every later row.
+    """
     w = _wh(spark, base)
-    store = TableStore(spark, scratch_path(spark, "snapshot-refresh"))
+    store = TableStore(spark, root or scratch_path(spark, "snapshot-refresh"))
     refresher = incremental.SnapshotRefresher(
         store, w.dim, w.clean, w.feed("usage_daily"), w.feed("support_ticket"), w.feed("payment_attempt"), w.as_of,
     )
-    refresher.build(incremental.day_start_micros(w.as_of))
+    if not store.exists(incremental.SNAPSHOT_TABLE):
+        refresher.build(incremental.day_start_micros(w.as_of))
     refresher.refresh()
     return refresher.table()
 
@@ -610,6 +632,24 @@ def refresh_snapshot_months(spark: SparkSession, base: str) -> DataFrame:
 MODEL_VERSION = "churn-logit-v1"
 
 
+def build_churn_training_set(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Store past features and outcomes of all customers under ``root`` (a fresh folder when not given), by cut-off."""
+    w = _wh(spark, base)
+    rows = training.build_churn_training_set(w.spine, w.dim, w.usage_current, w.tickets, w.payments, w.surveys, w.as_of)
+    store = TableStore(spark, root or scratch_path(spark, "training"))
+    store.write(rows, "churn_training_set", "cutoff_date")
+    return store.read("churn_training_set")
+
+
+def prediction_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    w = _wh(spark, base)
+    return scoring.prediction_accuracy(w.feed("churn_prediction"), w.dim, w.as_of)
+
+
+def model_score_drift(spark: SparkSession, base: str) -> DataFrame:
+    return scoring.model_score_drift(_wh(spark, base).feed("churn_prediction"))
+
+
 def train_churn_model(spark: SparkSession, base: str) -> DataFrame:
     """Train the churn model on the warehouse features and append this run's scores to a fresh log."""
     w = _wh(spark, base)

@@ -45,25 +45,40 @@ def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_
     return numbered.select(*cols)
 
 
-def with_ntile(df: DataFrame, order: list[Column], buckets: int, name: str, among: Column | None = None) -> DataFrame:
-    """NTILE(buckets) in ``order``: the first n mod buckets buckets hold one row more.
+def ntile_of(row_number: Column, total: Column, buckets: int) -> Column:
+    """NTILE(buckets) of a row by its number: the first total mod buckets buckets hold one row more."""
+    q = F.floor(total / F.lit(buckets))
+    r = total - q * F.lit(buckets)
+    big = r * (q + F.lit(1))
+    bucket = F.when(row_number <= big, F.floor((row_number - 1) / (q + 1)) + 1).otherwise(r + F.floor((row_number - big - 1) / q) + 1)
+    return bucket.cast("int")
+
+
+def with_ntile(df: DataFrame, order: list[Column], buckets: int, name: str) -> DataFrame:
+    """NTILE(buckets) in ``order`` (which must be a total order)."""
+    numbered = with_global_row_number(df, order, "__rn", total="__cnt")
+    return numbered.withColumn(name, ntile_of(F.col("__rn"), F.col("__cnt"), buckets)).drop("__rn", "__cnt")
 
-    With ``among``, only rows that meet it are dealt out; they must come first
-    in ``order``, and the others get null.
+
+def with_ntile_by_counts(df: DataFrame, value: str, ties: list[str], buckets: int, name: str) -> DataFrame:
+    """NTILE(buckets) by ``value``, then by ``ties``, where ``value`` has few thousand different values at most.
+
+    Counting the rows of each value tells the bucket of all values but those at
+    a border, so only their rows are put in order.  Rows without a value get
+    none.  ``df`` is read three times and should be a stored table.
     """
-    if among is None:
-        numbered = with_global_row_number(df, order, "__rn", total="__cnt")
-    else:
-        numbered = with_global_row_number(df, order, "__rn")
-        numbered = numbered.crossJoin(F.broadcast(numbered.agg(F.count_if(among).alias("__cnt"))))
-    q = F.floor(F.col("__cnt") / F.lit(buckets))
-    r = F.col("__cnt") - q * F.lit(buckets)
-    big = r * (q + F.lit(1))
-    bucket = F.when(
-        F.col("__rn") <= big, F.floor((F.col("__rn") - 1) / (q + 1)) + 1
-    ).otherwise(r + F.floor((F.col("__rn") - big - 1) / q) + 1)
-    bucket = F.when(F.col("__rn") <= F.col("__cnt"), bucket)
-    return numbered.withColumn(name, bucket.cast("int")).drop("__rn", "__cnt")
+    before = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)  # one row for each value
+    so_far = lambda n: F.coalesce(F.sum(n).over(before), F.lit(0))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").alias("__n"))
+    counts = counts.select(value, "__n", so_far("__n").alias("__before"), F.sum("__n").over(Window.partitionBy()).alias("__all"))
+    bucket = lambda number: ntile_of(number, F.col("__all"), buckets)
+    counts = counts.withColumn("__first", bucket(F.col("__before") + 1)).withColumn("__border", bucket(F.col("__before") + F.col("__n")) != F.col("__first"))
+    counts = counts.withColumn("__border_before", so_far(F.when(F.col("__border"), F.col("__n"))))
+    placed = df.join(F.broadcast(counts), value, "left").select(*df.columns, "__first", "__border", "__before", "__border_before", "__all")
+    inside = placed.filter("__border IS NOT TRUE").select(*df.columns, F.col("__first").alias(name))
+    ordered = with_global_row_number(placed.filter("__border"), [F.col(c).asc() for c in (value, *ties)], "__rn")
+    number = F.col("__before") + F.col("__rn") - F.col("__border_before")
+    return inside.unionByName(ordered.select(*df.columns, bucket(number).alias(name)))
 
 
 def rank_within_top(df: DataFrame, k: int, rank_order: list[Column], tie_break: list[Column], name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnforge.functions.numeric import round_div
 from churnforge.functions.text import normalise_theme, word_initcap
+from churnforge.plans.landing import landing_rules
 
 TICKET_COLUMNS = [
     "ticket_id", "customer_id", "ticket_date", "complaint_type",
@@ -97,6 +98,32 @@ def load_survey_replies(surveys_raw: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_log(current: DataFrame, tickets_raw: DataFrame, payments_raw: DataFrame, surveys_raw: DataFrame) -> DataFrame:
+    """(feed, record_id, broken_column, customer_id) of every record that the loads reject or flag.
+
+    Events of customers that no extract names are rejected; they have
+    ``customer_id`` as the broken column.  Payments without a valid status and
+    customers whose values break a rule are loaded, but flagged.
+    """
+    customers = current.select("customer_id").withColumn("__known", F.lit(True))
+
+    def faulty(feed: str, rows: DataFrame, record: str, faults: list[tuple[str, F.Column]]) -> DataFrame:
+        broken = F.filter(F.array(*(F.when(fault, F.lit(column)) for column, fault in faults)), lambda c: c.isNotNull())
+        return rows.select(F.lit(feed).alias("feed"), F.col(record).cast("string").alias("record_id"), F.explode(broken).alias("broken_column"), "customer_id")
+
+    log = faulty("subscriber_raw", current, "customer_id", landing_rules())
+    unknown = ("customer_id", F.col("__known").isNull())
+    events = [
+        ("support_ticket", tickets_raw, "ticket_id", []),
+        ("payment_attempt", payments_raw, "payment_id", [("status", payment_status(F.col("status")).isNull())]),
+        ("survey_reply", surveys_raw, "survey_id", []),
+    ]
+    for feed, rows, record, more in events:
+        marked = rows.dropDuplicates([record]).join(customers, "customer_id", "left")
+        log = log.union(faulty(feed, marked, record, [unknown, *more]))
+    return log
+
+
 def apply_survey_engagement(clean: DataFrame, surveys: DataFrame, usage_scores: DataFrame) -> DataFrame:
     """Per customer: mean survey engagement when surveyed, else the usage-based score."""
     per_customer = surveys.groupBy("customer_id").agg(

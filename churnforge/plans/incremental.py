@@ -17,8 +17,8 @@ Three merges, each safe to rerun after a failure:
   partitions.  Decile tiers depend on every row and are applied when the
   table is read.
 
-Marks are one-row parquet tables written after the data they cover, so a
-stop between the data write and the mark write is repaired by a rerun.
+Marks say how far a feed has been taken in and change together with the tables,
+so a run that stops half way is repeated as if it had never begun.
 They hold microseconds since the epoch, compared through a folded
 timestamp literal so the filter still reaches the parquet scan and no
 session or driver time zone enters.
@@ -41,9 +41,9 @@ DIM_TABLE = "dim_customers"
 THEME_TABLE = "complaint_themes"
 TICKET_FACT_TABLE = "fact_support_tickets"
 TICKET_QUARANTINE_TABLE = "quarantine_support_tickets"
-TICKET_MARK_TABLE = "ticket_mark"
+TICKET_MARK = "tickets"
 SNAPSHOT_TABLE = "snapshot_rows"
-SNAPSHOT_MARK_TABLE = "snapshot_mark"
+SNAPSHOT_MARK = "snapshot"
 
 # A late event at month m changes that month and the trailing windows of the three following months.
 AFFECTED_MONTHS_AFTER = 3
@@ -51,18 +51,6 @@ AFFECTED_MONTHS_AFTER = 3
 
 # -- marks -----------------------------------------------------------------------
 
-def read_mark(store: TableStore, table: str) -> int | None:
-    """The stored ingestion mark in epoch microseconds (rows ingested at or before it are done), or None."""
-    if not store.exists(table):
-        return None
-    row = store.read(table).agg(F.max("mark").alias("mark")).first()
-    return row["mark"] if row else None
-
-
-def write_mark(store: TableStore, table: str, mark: int) -> None:
-    store.write(store.spark.createDataFrame([(int(mark),)], "mark BIGINT"), table)
-
-
 def micros_literal(micros: int) -> F.Column:
     return F.timestamp_micros(F.lit(int(micros)))
 
@@ -124,22 +112,19 @@ def merge_new_tickets(store: TableStore, tickets_raw: DataFrame, clean: DataFram
 
     Returns the new mark, or None when no rows were waiting.
     """
-    mark = read_mark(store, TICKET_MARK_TABLE)
+    mark = store.mark(TICKET_MARK)
     batch = materialize(ingested_between(tickets_raw, mark, upto))
     new_mark = max_ingested(batch)
     if new_mark is None:
         return None
-    existing = store.read(THEME_TABLE) if store.exists(THEME_TABLE) else None
-    themes = materialize(facts.build_complaint_themes(batch, existing))
-    store.write(themes, THEME_TABLE)
-    fact, quarantine = facts.load_support_tickets(batch, clean, store.read(THEME_TABLE))
-    month = F.trunc("ticket_date", "MM")
-    insert_absent(store, TICKET_FACT_TABLE, fact.withColumn("ticket_month", month), ["ticket_id"], "ticket_month")
-    insert_absent(
-        store, TICKET_QUARANTINE_TABLE,
-        quarantine.drop("ingested_at").withColumn("ticket_month", month), ["ticket_id"], "ticket_month",
-    )
-    write_mark(store, TICKET_MARK_TABLE, new_mark)
+    with store.together():
+        existing = store.read(THEME_TABLE) if store.exists(THEME_TABLE) else None
+        store.write(facts.build_complaint_themes(batch, existing), THEME_TABLE)
+        fact, quarantine = facts.load_support_tickets(batch, clean, store.read(THEME_TABLE))
+        for table, rows in ((TICKET_FACT_TABLE, fact), (TICKET_QUARANTINE_TABLE, quarantine.drop("ingested_at"))):
+            by_month = rows.withColumn("ticket_month", F.trunc("ticket_date", "MM"))
+            insert_absent(store, table, by_month, ["ticket_id"], "ticket_month")
+        store.set_mark(TICKET_MARK, new_mark)
     return new_mark
 
 
@@ -206,12 +191,13 @@ class SnapshotRefresher:
 
     def build(self, mark: int) -> None:
         """Full build from the rows ingested at or before ``mark``."""
-        self.store.write(self._rows(mark), SNAPSHOT_TABLE, ["snapshot_month"])
-        write_mark(self.store, SNAPSHOT_MARK_TABLE, mark)
+        with self.store.together():
+            self.store.write(self._rows(mark), SNAPSHOT_TABLE, "snapshot_month")
+            self.store.set_mark(SNAPSHOT_MARK, mark)
 
     def refresh(self, upto: int | None = None) -> int | None:
         """Recompute the rows touched by rows ingested after the stored mark; returns the new mark."""
-        mark = read_mark(self.store, SNAPSHOT_MARK_TABLE)
+        mark = self.store.mark(SNAPSHOT_MARK)
         late = {k: materialize(ingested_between(v, mark, upto)) for k, v in self.feeds.items()}
         marks = [m for m in (max_ingested(df) for df in late.values()) if m is not None]
         if not marks:
@@ -222,8 +208,9 @@ class SnapshotRefresher:
         ]))
         customers = keys.select("customer_id").distinct()
         recomputed = materialize(self._rows(new_mark, customers).join(keys, snapshot.KEY, "left_semi"))
-        replace_keys(self.store, SNAPSHOT_TABLE, recomputed, snapshot.KEY, "snapshot_month")
-        write_mark(self.store, SNAPSHOT_MARK_TABLE, new_mark)
+        with self.store.together():
+            replace_keys(self.store, SNAPSHOT_TABLE, recomputed, snapshot.KEY, "snapshot_month")
+            self.store.set_mark(SNAPSHOT_MARK, new_mark)
         return new_mark
 
     def table(self) -> DataFrame:

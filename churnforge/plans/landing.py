@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from churnforge.operators.dedupe import latest_per_key
 
 def landing_rules() -> list[tuple[str, F.Column]]:
-    """Value rules of a landed subscriber row: (rule name, condition that breaks it).
+    """Value rules of a landed subscriber row: (column, condition that breaks its rule).
 
     A null value breaks no rule (comparisons with null are not true).
     """
     return [
         ("age", ~F.col("age").between(18, 90)),
-        ("csat", ~F.col("csat_score").between(1, 5)),
-        ("tenure", F.col("tenure_months") < 0),
+        ("csat_score", ~F.col("csat_score").between(1, 5)),
+        ("tenure_months", F.col("tenure_months") < 0),
         ("monthly_fee", F.col("monthly_fee") < 0),
         ("total_revenue", F.col("total_revenue") < 0),
         ("payment_failures", F.col("payment_failures") < 0),

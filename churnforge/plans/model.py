@@ -217,7 +217,7 @@ def train_churn_model(store: TableStore, features: DataFrame, model_version: str
         [(model_version, auc(holdout, "p90"), auc(holdout, "rule_score"), holdout.count())],
         "model_version STRING, holdout_auc DOUBLE, rule_tier_auc DOUBLE, holdout_customers BIGINT",
     ).select("model_version", scored_at_col.alias("scored_at"), "holdout_auc", "rule_tier_auc", "holdout_customers")
-    store.write(metrics, METRICS_TABLE, mode="append")
+    store.append(metrics, METRICS_TABLE)
 
     names = feature_names(scored)
     means = scored.filter(~F.col("__holdout")).agg(
@@ -241,7 +241,7 @@ def train_churn_model(store: TableStore, features: DataFrame, model_version: str
     appended = materialize(
         numbered.withColumn("prediction_id", (F.lit(base) + F.col("__n")).cast("bigint")).select(*PREDICTION_COLUMNS)
     )
-    store.write(appended, LOG_TABLE, mode="append")
+    store.append(appended, LOG_TABLE)
     return appended
 
 

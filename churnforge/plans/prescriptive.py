@@ -231,44 +231,56 @@ def early_warning_cutoffs(clean_engaged: DataFrame, tickets: DataFrame, as_of: d
     return baseline.crossJoin(eng_cut).crossJoin(ticket_cut)
 
 
-# What to do about each cause, for accounts that a person looks after and for those that a message reaches.
-# Low usage calls for value, many tickets for a fix; with both, the fix comes first, as nobody returns to a broken product.
-# A high model score alone names no cause, so the cause has to be asked for.
-PLAYS = {
-    "usage and tickets": ("account manager agrees a repair date, then a fresh start plan", "tickets to the front of the queue, restart guide once solved"),
-    "usage": ("account manager plans next steps with the team", "in-app tour of tools not yet tried"),
-    "tickets": ("support lead owns all tickets until closed", "tickets to the front of the queue"),
-    "model score": ("account manager asks how things are going", "two-question survey on plans to stay"),
+# What an account may need, how that is measured, and what to do about it.
+NEEDS = {
+    "a reason to come back": ("last_login_days_ago", "write what is new since the last visit"),
+    "more of the product": ("20 - least(features_used, 20)", "show three features that similar accounts use"),
+    "solved tickets": ("tickets_90d", "agree a date for every open ticket"),
+    "a senior answer": ("escalations", "have an engineer report back on the escalation"),
+    "a payment that works": ("payment_failures", "offer another way to pay"),
+    "to be heard": ("5 - csat_score", "call about the rating"),
+    "quicker support": ("avg_resolution_time", "name one person to turn to"),
+    "a fitting plan": ("monthly_fee", "compare the plan with what is used"),
 }
 
 
 def early_warning_actions(clean_engaged: DataFrame, tickets: DataFrame, latest: DataFrame, as_of: dt.date = AS_OF,
-                          lift: Decimal = Decimal("1.5"), min_n: int = 20, high_value_arpu: int = 750,
-                          probability: Decimal = Decimal("0.7"), k: int = 200) -> DataFrame:
-    """Up to k active customers breaching a data-driven trigger, with a reason and a prescribed action.
-
-    Each customer's latest model score is used (one row per customer).
+                          lift: Decimal = Decimal("1.5"), min_n: int = 20, probability: Decimal = Decimal("0.7"), k: int = 200) -> DataFrame:
+    """The ``k`` active customers with a breached trigger whose loss would cost most, with what to do for each.
+
+    Triggers are an engagement or a number of recent tickets at which customers
+    leave far more often than on average, and a high score of the churn model.
+    The action answers the need in which an account exceeds the average active
+    customer most.  The expected loss is revenue times the model's probability,
+    or the overall churn rate for accounts without a score.
     """
-    cutoffs = early_warning_cutoffs(clean_engaged, tickets, as_of, lift, min_n)
     counts = tickets_last_90_days(clean_engaged, tickets, as_of).select("customer_id", "tickets_90d")
+    accounts = clean_engaged.filter(active()).join(counts, "customer_id")
+    measures = [F.expr(measure).cast("double").alias(f"need{i}") for i, (measure, _) in enumerate(NEEDS.values())]
+    accounts = accounts.select("customer_id", "engagement_score", "tickets_90d", "arpu", *measures)
+    means = accounts.agg(*(F.avg(f"need{i}").alias(f"mean{i}") for i in range(len(NEEDS))))
     signals = (
-        clean_engaged.filter(active()).select("customer_id", "engagement_score", "arpu", "risk_tier")
-        .join(counts, "customer_id")
-        .join(latest.select("customer_id", "churn_probability_90d", "predicted_risk_tier"), "customer_id", "left")
-        .crossJoin(F.broadcast(cutoffs))
+        accounts.join(latest.select("customer_id", "churn_probability_90d"), "customer_id", "left")
+        .crossJoin(F.broadcast(early_warning_cutoffs(clean_engaged, tickets, as_of, lift, min_n)))
+        .crossJoin(F.broadcast(means))
     )
-    disengaged = F.col("engagement_score") <= F.col("engagement_score_cutoff")
-    friction = F.col("tickets_90d") >= F.col("ticket_count_cutoff")
-    flagged = F.col("churn_probability_90d") >= F.lit(probability)
-    high_value = F.col("arpu") >= high_value_arpu
-    cause = (
-        F.when(disengaged & friction, "usage and tickets").when(disengaged, "usage").when(friction, "tickets").otherwise("model score")
+    breached = F.concat_ws(
+        ", ",
+        F.when(F.col("engagement_score") <= F.col("engagement_score_cutoff"), "engagement"),
+        F.when(F.col("tickets_90d") >= F.col("ticket_count_cutoff"), "tickets"),
+        F.when(F.col("churn_probability_90d") >= F.lit(probability), "churn model"),
     )
-    play = lambda kind: F.create_map(*(F.lit(x) for c, plays in PLAYS.items() for x in (c, plays[kind])))[F.col("trigger_reason")]
-    breaching = signals.filter(disengaged | friction | flagged)
-    listed = breaching.select(
-        "customer_id", "engagement_score", "tickets_90d", "arpu", "churn_probability_90d", "predicted_risk_tier",
-        "engagement_score_cutoff", "ticket_count_cutoff", cause.alias("trigger_reason"),
-    ).withColumn("prescribed_action", F.when(high_value, play(0)).otherwise(play(1)))
-    order = [F.col("churn_probability_90d").desc_nulls_last(), F.col("arpu").desc_nulls_last(), F.col("customer_id").asc()]
-    return listed.orderBy(*order).limit(k)
+    # Rounded, so that the order in which means are added up doesn't decide between two needs.
+    excess = [
+        F.struct(F.round(F.coalesce(F.col(f"need{i}") / F.nullif(f"mean{i}", F.lit(0.0)), F.lit(0.0)), 6).alias("times_average"), F.lit(need).alias("need"), F.lit(action).alias("action"))
+        for i, (need, (_, action)) in enumerate(NEEDS.items())
+    ]
+    chance = F.coalesce("churn_probability_90d", F.col("overall_churn_rate_pct") / 100)
+    listed = signals.select(
+        "customer_id",
+        F.round(chance * F.col("arpu"), 2).cast("decimal(20,2)").alias("expected_loss"),
+        breached.alias("trigger_reason"),
+        F.array_max(F.array(*excess)).alias("most"),
+    ).filter("trigger_reason <> ''")
+    top = listed.orderBy(F.desc("expected_loss"), "customer_id").limit(k)
+    return top.select("customer_id", "expected_loss", "trigger_reason", "most.need", "most.times_average", F.col("most.action").alias("prescribed_action"))

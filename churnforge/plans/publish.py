@@ -1,68 +1,64 @@
-"""Stored versions of the warehouse: every table and quarantine as parquet under a folder the caller names.
+"""The stored warehouse: all tables and quarantines as one version under a folder the caller names.
 
-Each call writes a new version beside the earlier ones and names it in the
-``versions`` table only when all its tables are complete.  Readers take the
-latest version named there, so a job that stops half way changes nothing for
-them, and running it again leaves no repeated rows.
+A rebuild writes every table anew, from the feeds as they are and from what the
+version before it keeps for good (the ids of complaint themes).  Readers see the
+new version once all of it is there; earlier versions stay readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnforge.plans.snapshot import AS_OF
 from churnforge.plans.warehouse import Warehouse
 from churnforge.sources.store import TableStore
 
-VERSIONS = "versions"
-
-#: Tables stored by month, with the column that holds it.
-MONTHS = {
-    "usage_monthly": "usage_month",
-    "engagement_monthly": "usage_month",
-    "customer_monthly_snapshot": "snapshot_month",
+#: Stored tables, in the order in which they build on each other, with the feed whose rejected records count for them.
+TABLES = {
+    "calendar_dimension": None,
+    "land_subscriber_extract": "subscriber_raw",
+    "clean_subscribers": None,
+    "build_dim_customers": None,
+    "build_complaint_themes": None,
+    "load_support_tickets": "support_ticket",
+    "load_payment_attempts": "payment_attempt",
+    "load_survey_replies": "survey_reply",
+    "dedupe_usage_daily": None,
+    "rollup_usage_monthly": None,
+    "build_engagement_monthly": None,
+    "build_customer_monthly_snapshot": None,
 }
+QUARANTINES = ("quarantine_log", "quarantined_subscribers", "quarantined_tickets", "quarantined_payments")
+
 
+def publish(spark: SparkSession, base: str, root: str, as_of: dt.date = AS_OF) -> TableStore:
+    """Store all tables and quarantines of the feeds in ``base`` as the next version under ``root``."""
+    store = TableStore(spark, root)
+    with store.together():
+        w = Warehouse(spark, base, as_of, store)
+        # Each is stored when it is first asked for.
+        built = [w.calendar, w.current, w.clean, w.dim, w.themes, w.tickets, w.payments, w.surveys]
+        built += [w.usage_current, w.usage_monthly, w.engagement_monthly, w.snapshot, w.quarantine_log]
+        for name in QUARANTINES[1:]:
+            store.write(getattr(w, name), name)
+    return store
 
-def stored_tables(w: Warehouse) -> dict[str, DataFrame]:
-    """The tables of a version by name."""
-    return {
-        "customers": w.clean_engaged,
-        "dim_customers": w.dim,
-        "complaint_themes": w.themes,
-        "support_tickets": w.tickets,
-        "payment_attempts": w.payments,
-        "survey_replies": w.surveys,
-        "usage_monthly": w.usage_monthly,
-        "engagement_monthly": w.engagement_monthly,
-        "customer_monthly_snapshot": w.snapshot,
-        "quarantined_subscribers": w.quarantined_subscribers,
-        "quarantined_tickets": w.quarantined_tickets,
-        "quarantined_payments": w.quarantined_payments,
-    }
 
+def row_counts(store: TableStore) -> DataFrame:
+    """(table_name, n_rows) of the stored tables and quarantines."""
+    counts = [(name, store.read(name).count()) for name in (*TABLES, "build_snapshot_spine", *QUARANTINES)]
+    return store.spark.createDataFrame(counts, "table_name string, n_rows long")
 
-def publish(w: Warehouse, root: str) -> DataFrame:
-    """Write all tables of ``w`` as a new version under ``root``; returns (table_name, n_rows) as stored."""
-    now = dt.datetime.now(dt.timezone.utc)
-    version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    store = TableStore(w.spark, os.path.join(root, version))
-    counts = []
-    for name, table in stored_tables(w).items():
-        month = MONTHS.get(name)
-        # Rebalancing gathers a month's rows in few files and still splits a large month over tasks.
-        store.write(table.hint("rebalance", month) if month else table, name, [month] if month else None)
-        # The declared schema reads a table without rows too.
-        counts.append((name, w.spark.read.schema(table.schema).parquet(store.path(name)).count()))
-    named = w.spark.createDataFrame([(version,)], "version string").coalesce(1)
-    TableStore(w.spark, root).write(named, VERSIONS, mode="append")
-    return w.spark.createDataFrame(counts, "table_name string, n_rows long")
 
+def rebuild_warehouse(spark: SparkSession, base: str, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Publish a new version; (table_name, row_count, quarantined_records) of each of its tables.
 
-def published(spark: SparkSession, root: str) -> TableStore:
-    """The latest complete version under ``root``."""
-    latest = TableStore(spark, root).read(VERSIONS).agg({"version": "max"}).first()[0]
-    return TableStore(spark, os.path.join(root, latest))
+    ``quarantined_records`` counts the rejected or flagged records of the feed that a table loads.
+    """
+    store = publish(spark, base, root, as_of)
+    records = store.read("quarantine_log").select("feed", "record_id").distinct().groupBy("feed").count()
+    rejected = dict(records.toPandas().itertuples(index=False))  # at most a row for each feed
+    rows = [(name, store.read(name).count(), feed and int(rejected.get(feed, 0))) for name, feed in TABLES.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count long, quarantined_records long")

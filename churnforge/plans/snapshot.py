@@ -2,9 +2,9 @@
 
 Trailing windows are written as equi-joins (events expanded to the month
 starts that see them, a range frame over each customer's own months), so no
-step is a range join over facts.  The decile tier needs one global order
-over all snapshot rows; it is computed by the distributed row numbering in
-``operators.ranking`` rather than a single-partition NTILE window.
+step is a range join over facts.  The decile tier ranks all snapshot rows; as
+the scores have few different values, counting them settles nearly all rows,
+and only those at the borders between deciles are put in order.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnforge.functions.dates import full_months_between, month_index
-from churnforge.operators.ranking import with_ntile
+from churnforge.operators.ranking import with_ntile_by_counts
 from churnforge.operators.windows import months_seeing_event
 from churnforge.plans.cleaning import CALENDAR_END, CALENDAR_START
+from churnforge.sources.store import materialize
 
 AS_OF = dt.date(2026, 6, 1)
 KEY = ["customer_id", "snapshot_month"]
@@ -126,20 +127,26 @@ def decile_tier(decile: F.Column) -> F.Column:
 def with_decile_tier(rows: DataFrame) -> DataFrame:
     """Decile of the composite score over all rows (score, customer, month order) and its tier.
 
-    Rows with a null score keep a null decile and tier.
+    Rows with a null score keep a null decile and tier.  ``rows`` are read three times.
     """
-    score = F.col("composite_risk_score")
-    order = [score.asc_nulls_last(), F.col("customer_id").asc(), F.col("snapshot_month").asc()]
-    ranked = with_ntile(rows, order, 10, "risk_decile", among=score.isNotNull())
+    ranked = with_ntile_by_counts(rows, "composite_risk_score", KEY, 10, "risk_decile")
     return ranked.withColumn("risk_tier", F.when(F.col("risk_decile").isNotNull(), decile_tier(F.col("risk_decile"))))
 
 
 def risk_tier_decile(scores: DataFrame) -> DataFrame:
     """Decile tier per snapshot row with a score."""
-    ranked = with_decile_tier(scores.select(*KEY, "composite_risk_score"))
+    ranked = with_decile_tier(materialize(scores.select(*KEY, "composite_risk_score")))
     return ranked.filter(F.col("risk_decile").isNotNull()).select(*KEY, "composite_risk_score", "risk_decile", "risk_tier")
 
 
+def snapshot_restatements(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Customer-months whose risk score or tier differs between two versions of the tiers."""
+    of = lambda tiers, name: tiers.select(*KEY, F.col("composite_risk_score").alias(f"{name}_score"), F.col("risk_tier").alias(f"{name}_tier"))
+    both = of(published, "published").join(of(current, "current"), KEY, "full")
+    same = F.col("published_score").eqNullSafe(F.col("current_score")) & F.col("published_tier").eqNullSafe(F.col("current_tier"))
+    return both.filter(~same).select(*KEY, "published_score", "current_score", "published_tier", "current_tier")
+
+
 def assemble_snapshot(spine: DataFrame, trend: DataFrame, scores: DataFrame, clean: DataFrame) -> DataFrame:
     """Spine + trend + scores + current status, then the decile tier over all rows."""
     status = clean.select("customer_id", "customer_status")
@@ -148,13 +155,13 @@ def assemble_snapshot(spine: DataFrame, trend: DataFrame, scores: DataFrame, cle
         .join(scores, KEY, "left")
         .join(status, "customer_id", "left")
     )
-    tiered = with_decile_tier(rows)
+    tiered = with_decile_tier(materialize(rows))
     return tiered.select(*SNAPSHOT_COLUMNS)
 
 
 def build_customer_monthly_snapshot(dim: DataFrame, clean: DataFrame, engagement: DataFrame,
                                     tickets: DataFrame, payments: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """The customer monthly snapshot fact (materialised once by the decile ranking)."""
+    """The customer monthly snapshot fact."""
     spine = build_snapshot_spine(dim, as_of)
     trend = snapshot_engagement_trend(spine, engagement)
     scores = snapshot_risk_scores(spine, trend, tickets, payments)

@@ -1,10 +1,10 @@
 """The warehouse over one input folder: raw feeds to every derived table, built lazily.
 
-``Warehouse.open(spark, base)`` returns one object per session and folder.
-Like the stored tables of a warehouse, the shared tables (cleaned customers,
-facts, monthly usage, the snapshot) are materialised once, on first use, in
-the shared checkpoint folder; every question then reads them instead of
-re-deriving them from the raw feeds, and their lineage is cut there.
+``Warehouse.open(spark, base)`` returns one object per session, folder and
+state of the feeds.  The shared tables (cleaned customers, facts, monthly usage,
+the snapshot) are stored as parquet once, on first use; every question then
+reads the columns that it needs from them instead of deriving them anew.  With a
+lasting store, what an earlier run stored there is built upon.
 """
 
 from __future__ import annotations
@@ -15,36 +15,61 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnforge.functions.dates import utc_date
 from churnforge.operators.dedupe import latest_per_key
-from churnforge.plans import cleaning, facts, landing, snapshot, usage
-from churnforge.sources.feeds import read_feed
-from churnforge.sources.store import materialize
+from churnforge.plans import cleaning, facts, landing, monthly, snapshot, usage
+from churnforge.schemas import EVENT_DATE_COLUMN, FEEDS
+from churnforge.sources import files
+from churnforge.sources.feeds import feed_path, read_feed
+from churnforge.sources.store import TableStore, scratch_path
 
-_OPEN: dict[tuple[int, str, dt.date], "Warehouse"] = {}
+_OPEN: dict[tuple, "Warehouse"] = {}
 
 
 class Warehouse:
     """Lazily built tables of the churn warehouse over the raw feeds in ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = snapshot.AS_OF, materialise: bool = True):
+    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = snapshot.AS_OF, store: TableStore | None = None,
+                 until: dt.date | None = None):
+        """Tables go to ``store``, monthly ones by month; without it, to a folder of this session's own.
+
+        With ``until``, events that were ingested on that day (UTC) or later are left out.
+        """
         self.spark = spark
         self.base = base
         self.as_of = as_of
-        self.materialise = materialise
+        self.until = until
+        self.lasting = store is not None
+        self.store = store or TableStore(spark, scratch_path(spark, "warehouse"))
 
-    def _table(self, df: DataFrame) -> DataFrame:
-        """A shared table: materialised once when the warehouse keeps its tables."""
-        return materialize(df) if self.materialise else df
+    def _table(self, name: str, df: DataFrame, month: str | None = None) -> DataFrame:
+        """A shared table, stored once and read back."""
+        self.store.write(df, name, month if self.lasting else None)
+        return self.store.read(name)
 
     @classmethod
     def open(cls, spark: SparkSession, base: str, as_of: dt.date = snapshot.AS_OF) -> "Warehouse":
-        key = (id(spark), base, as_of)
+        """The warehouse over the feeds as they are now; new rows in a feed make a new one."""
+        state = tuple(files.content(spark, feed_path(base, name)) for name in FEEDS)
+        key = (id(spark), base, as_of, state)
         if key not in _OPEN:
             _OPEN[key] = cls(spark, base, as_of)
         return _OPEN[key]
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.base, name)
+        rows = read_feed(self.spark, self.base, name)
+        if self.until and "ingested_at" in rows.columns:
+            rows = rows.filter(F.col("ingested_at") < F.lit(dt.datetime.combine(self.until, dt.time(), dt.timezone.utc)))
+        return rows
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """One row per day over the span of all dates in the feeds."""
+        dates = [self.feed("subscriber_raw").select("signup_date")]
+        for name, day in EVENT_DATE_COLUMN.items():
+            column = F.col(day) if dict(self.feed(name).dtypes)[day] == "date" else utc_date(F.col(day))
+            dates.append(self.feed(name).select(column))
+        return self._table("calendar_dimension", monthly.calendar_dimension(dates))
 
     # -- customers -------------------------------------------------------
     @cached_property
@@ -53,7 +78,7 @@ class Warehouse:
 
     @cached_property
     def current(self) -> DataFrame:
-        return self._table(self.landed[0])
+        return self._table("land_subscriber_extract", self.landed[0])
 
     @cached_property
     def quarantined_subscribers(self) -> DataFrame:
@@ -62,11 +87,11 @@ class Warehouse:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._table(cleaning.clean_subscribers(self.current))
+        return self._table("clean_subscribers", cleaning.clean_subscribers(self.current))
 
     @cached_property
     def dim(self) -> DataFrame:
-        return self._table(cleaning.build_dim_customers(self.clean))
+        return self._table("build_dim_customers", cleaning.build_dim_customers(self.clean))
 
     @cached_property
     def usage_scores(self) -> DataFrame:
@@ -75,15 +100,17 @@ class Warehouse:
     # -- event facts -----------------------------------------------------
     @cached_property
     def themes(self) -> DataFrame:
-        return self._table(facts.build_complaint_themes(self.feed("support_ticket")))
+        name = "build_complaint_themes"
+        known = self.store.read(name) if self.store.exists(name) else None
+        return self._table(name, facts.build_complaint_themes(self.feed("support_ticket"), known))
 
     @cached_property
     def tickets(self) -> DataFrame:
-        return self._table(facts.load_support_tickets(self.feed("support_ticket"), self.clean, self.themes)[0])
+        return self._table("load_support_tickets", facts.load_support_tickets(self.feed("support_ticket"), self.clean, self.themes)[0])
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._table(facts.load_payment_attempts(self.feed("payment_attempt"), self.clean)[0])
+        return self._table("load_payment_attempts", facts.load_payment_attempts(self.feed("payment_attempt"), self.clean)[0])
 
     @cached_property
     def quarantined_tickets(self) -> DataFrame:
@@ -97,35 +124,46 @@ class Warehouse:
 
     @cached_property
     def surveys(self) -> DataFrame:
-        return self._table(facts.load_survey_replies(self.feed("survey_reply"), self.clean))
+        return self._table("load_survey_replies", facts.load_survey_replies(self.feed("survey_reply"), self.clean))
+
+    @cached_property
+    def quarantine_log(self) -> DataFrame:
+        """Every record that the loads reject or flag, by the column that is wrong."""
+        feeds = (self.feed(name) for name in ("support_ticket", "payment_attempt", "survey_reply"))
+        return self._table("quarantine_log", facts.quarantine_log(self.current, *feeds))
 
     @cached_property
     def engagement(self) -> DataFrame:
         """Final per-customer engagement (survey mean, else usage-based) with its source."""
-        return self._table(facts.apply_survey_engagement(self.clean, self.surveys, self.usage_scores))
+        return self._table("apply_survey_engagement", facts.apply_survey_engagement(self.clean, self.surveys, self.usage_scores))
 
     @cached_property
     def clean_engaged(self) -> DataFrame:
         """Cleaned customers with the final engagement score."""
-        return self._table(facts.clean_with_engagement(self.clean, self.engagement))
+        return self._table("customers_with_engagement", facts.clean_with_engagement(self.clean, self.engagement))
 
     # -- usage -----------------------------------------------------------
     @cached_property
     def usage_current(self) -> DataFrame:
-        return usage.dedupe_usage_daily(self.feed("usage_daily"))
+        current = usage.dedupe_usage_daily(self.feed("usage_daily"))
+        if not self.lasting:  # read once, so not worth storing
+            return current
+        by_month = current.withColumn("usage_month", F.trunc("usage_date", "MM"))
+        return self._table("dedupe_usage_daily", by_month, "usage_month").drop("usage_month")
 
     @cached_property
     def usage_monthly(self) -> DataFrame:
-        return self._table(usage.rollup_usage_monthly(self.usage_current, self.clean))
+        return self._table("rollup_usage_monthly", usage.rollup_usage_monthly(self.usage_current, self.clean), "usage_month")
 
     @cached_property
     def engagement_monthly(self) -> DataFrame:
-        return self._table(usage.build_engagement_monthly(self.usage_monthly))
+        return self._table("build_engagement_monthly", usage.build_engagement_monthly(self.usage_monthly), "usage_month")
 
     # -- snapshot --------------------------------------------------------
     @cached_property
     def spine(self) -> DataFrame:
-        return snapshot.build_snapshot_spine(self.dim, self.as_of)
+        rows = snapshot.build_snapshot_spine(self.dim, self.as_of)
+        return self._table("build_snapshot_spine", rows, "snapshot_month") if self.lasting else rows
 
     @cached_property
     def trend(self) -> DataFrame:
@@ -133,23 +171,23 @@ class Warehouse:
 
     @cached_property
     def risk_scores(self) -> DataFrame:
-        return snapshot.snapshot_risk_scores(self.spine, self.trend, self.tickets, self.payments)
+        return self._table("snapshot_risk_scores", snapshot.snapshot_risk_scores(self.spine, self.trend, self.tickets, self.payments))
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        # The decile ranking inside already materialises every snapshot row once.
-        return snapshot.assemble_snapshot(self.spine, self.trend, self.risk_scores, self.clean)
+        rows = snapshot.assemble_snapshot(self.spine, self.trend, self.risk_scores, self.clean)
+        return self._table("build_customer_monthly_snapshot", rows, "snapshot_month")
 
     @cached_property
     def latest_snapshot(self) -> DataFrame:
         """Each customer's snapshot row of their greatest month."""
-        return self._table(latest_per_key(self.snapshot, ["customer_id"], ["snapshot_month"]))
+        return self._table("latest_snapshot", latest_per_key(self.snapshot, ["customer_id"], ["snapshot_month"]))
 
     # -- model scores ----------------------------------------------------
     @cached_property
     def latest_predictions(self) -> DataFrame:
         """Each customer's latest model score (greatest scored_at, then prediction_id)."""
-        return self._table(latest_per_key(self.feed("churn_prediction"), ["customer_id"], ["scored_at", "prediction_id"]))
+        return self._table("latest_churn_predictions", latest_per_key(self.feed("churn_prediction"), ["customer_id"], ["scored_at", "prediction_id"]))
 
     def active(self, df: DataFrame | None = None) -> DataFrame:
         base = self.clean if df is None else df

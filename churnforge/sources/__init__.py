@@ -1,6 +1,6 @@
 """Reading raw feeds under declared schemas and writing warehouse tables."""
 
-from churnforge.sources.feeds import read_feed, read_subscriber_csv
+from churnforge.sources.feeds import read_csv, read_feed, write_csv
 from churnforge.sources.store import TableStore, checkpoint_dir, materialize
 
-__all__ = ["TableStore", "checkpoint_dir", "materialize", "read_feed", "read_subscriber_csv"]
+__all__ = ["TableStore", "checkpoint_dir", "materialize", "read_csv", "read_feed", "write_csv"]

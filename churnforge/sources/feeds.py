@@ -6,8 +6,11 @@ surfaces as an error instead of a silent inference.
 """
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from churnforge import schemas
 
@@ -27,11 +30,35 @@ def read_feed_as_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(base, name))
 
 
-def read_subscriber_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Land a CSV subscriber extract with the declared schema, failing on malformed rows."""
-    return (
-        spark.read.schema(schemas.SUBSCRIBER_RAW)
-        .option("header", True)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+#: How CSV extracts are written and read: quotes are doubled, blanks and line breaks stay, and only an unquoted empty field is null.
+CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Export a feed as CSV files with a header line each; times are UTC to the microsecond."""
+    times = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
+    rows.write.options(**CSV_DIALECT, **times).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Land CSV files of the ``CSV_DIALECT`` under ``schema``; a value that doesn't fit its type fails the job.
+
+    A file is read by one task, as its values may hold line breaks, so large
+    extracts should come in many files.
+    """
+    # Fields are read as text and cast one by one, as the reader itself rounds decimals that are too long.
+    text = StructType([StructField(field.name, StringType()) for field in schema])
+    empty = uuid.uuid4().hex  # stands for a quoted empty field; no file that exists can hold it
+    reader = spark.read.schema(text).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, emptyValue=empty)
+
+    def typed(field: StructField) -> Column:
+        value = F.when(F.col(field.name) == empty, "").otherwise(F.col(field.name))
+        if field.dataType == StringType():
+            return value.alias(field.name)
+        fits = value.try_cast(field.dataType)
+        if isinstance(field.dataType, DecimalType):
+            fits = F.when(fits == value.try_cast(DecimalType(38, 18)), fits)
+        wrong = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), value)).cast(field.dataType)
+        return F.when(value.isNull() | fits.isNotNull(), fits).otherwise(wrong).alias(field.name)
+
+    return reader.csv(path).select(*map(typed, schema))

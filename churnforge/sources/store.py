@@ -1,19 +1,31 @@
 """Where the warehouse writes its tables, and lineage cuts.
 
-Tables are parquet folders under a root (on a cluster, shared storage);
-month-grained facts are partitioned by month so reruns and incremental
-refreshes overwrite only the month partitions they touch.  Lineage is cut
-with reliable checkpoints in the folder the session names in
+A ``TableStore`` keeps parquet tables under a root (on a cluster, shared
+storage) in versions.  Writes only ever add folders.  What a table consists of
+is said by the newest file in ``versions``, which is put there last and in one
+step: a job that stops half way changes nothing for readers, and running it
+again starts from the tables as they were.  Month-grained facts are partitioned
+by month, so merges write only the months they touch and share the rest with
+the version before.
+
+Lineage is cut with reliable checkpoints in the folder the session names in
 ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import copy
+import json
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from churnforge.sources import files
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -52,48 +64,114 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+#: Column that Spark finds in the folder names of a table's writes; readers don't see it.
+_WRITE = "__write"
+
+
 class TableStore:
-    """Parquet tables under one root folder."""
+    """Parquet tables under one root folder, written by one job at a time and read by any number.
+
+    Besides tables a store keeps marks: numbers by name that say how far a feed
+    has been taken in.  They change in the same step as the tables do.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+        """Open the store at ``root``: its latest version at every read, or for good the one that is given."""
         self.spark = spark
         self.root = root
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        self.version = version
+        self._staged: dict | None = None
+
+    # -- versions -----------------------------------------------------------
+    def versions(self) -> list[int]:
+        """Numbers of all complete versions, ascending."""
+        names = files.names(self.spark, os.path.join(self.root, "versions"))
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def _state(self) -> dict:
+        if self._staged is not None:
+            return self._staged
+        number = self.version or max(self.versions(), default=0)
+        if not number:
+            return {"tables": {}, "marks": {}}
+        return json.loads(files.read_text(self.spark, self._version_path(number)))
+
+    def _version_path(self, number: int) -> str:
+        return os.path.join(self.root, "versions", f"{number:010d}.json")
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Everything written within becomes visible to others at once, at the end, or not at all.
+
+        The job itself reads what it has written so far.
+        """
+        if self._staged is not None:  # part of a larger step
+            yield
+            return
+        if self.version:
+            raise ValueError("an earlier version can't be changed")
+        before = self._state()
+        number = max(self.versions(), default=0) + 1
+        self._staged = copy.deepcopy(before)
+        try:
+            yield
+            if self._staged != before:
+                files.write_text(self.spark, self._version_path(number), json.dumps(self._staged))
+        finally:
+            self._staged = None
+
+    # -- marks --------------------------------------------------------------
+    def mark(self, name: str) -> int | None:
+        return self._state()["marks"].get(name)
+
+    def set_mark(self, name: str, mark: int) -> None:
+        with self.together():
+            self._staged["marks"][name] = int(mark)
+
+    # -- tables -------------------------------------------------------------
+    def tables(self) -> list[str]:
+        return sorted(self._state()["tables"])
 
     def exists(self, name: str) -> bool:
-        """Whether the table has been written with at least one data file.
-
-        A write of no rows leaves only a success marker, which holds no schema
-        to read; such a table counts as absent.
-        """
-        jvm = self.spark._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return False
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            if files.next().getPath().getName().endswith(".parquet"):
-                return True
-        return False
+        return name in self._state()["tables"]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-        """Write a whole table (overwrite replaces it, append adds files)."""
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-
-    def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
+        table = self._state()["tables"][name]
+        schema = StructType.fromJson(table["schema"])
+        if not table["folders"]:
+            return self.spark.createDataFrame([], schema)
+        base = os.path.join(self.root, name)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(os.path.join(base, folder) for folder in table["folders"])).select(*schema.names)
+
+    def _add(self, df: DataFrame, name: str, partition: str | None) -> list[str]:
+        """Write ``df`` into a folder of its own and name the folders that hold its rows."""
+        write = f"{_WRITE}={uuid.uuid4().hex}"
+        path = os.path.join(self.root, name, write)
+        if not partition:
+            df.write.parquet(path)
+            return [write]
+        # Rebalancing gathers the rows of a partition in few files, and still splits a large one over tasks.
+        df.hint("rebalance", partition).write.partitionBy(partition).parquet(path)
+        return [f"{write}/{folder}" for folder in files.names(self.spark, path) if folder.startswith(f"{partition}=")]
+
+    def write(self, df: DataFrame, name: str, partition: str | None = None) -> None:
+        """Replace a whole table."""
+        with self.together():
+            folders = self._add(df, name, partition)
+            self._staged["tables"][name] = {"schema": df.schema.jsonValue(), "folders": folders}
+
+    def append(self, df: DataFrame, name: str) -> None:
+        """Add rows to a table without partitions."""
+        with self.together():
+            table = self._staged["tables"].setdefault(name, {"schema": df.schema.jsonValue(), "folders": []})
+            table["folders"] = table["folders"] + self._add(df, name, None)
+
+    def replace_partitions(self, df: DataFrame, name: str, partition: str) -> None:
+        """Replace the partitions that ``df`` has rows of; the others stay."""
+        with self.together():
+            table = self._staged["tables"].setdefault(name, {"schema": df.schema.jsonValue(), "folders": []})
+            new = self._add(df, name, partition)
+            value = lambda folder: folder.rpartition("/")[2]
+            replaced = set(map(value, new))
+            table["folders"] = [folder for folder in table["folders"] if value(folder) not in replaced] + new

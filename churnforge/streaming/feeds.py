@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnforge import schemas
 from churnforge.plans.usage import DAILY_KEY, customer_days_to_months, daily_to_customer_days
+from churnforge.sources import files
 from churnforge.sources.store import TableStore
 from churnforge.streaming.merge import insert_absent, replace_keys, upsert_latest
 
@@ -28,6 +29,10 @@ class UsageSink:
         self.monthly = monthly
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.store.together():
+            self._merge(batch)
+
+    def _merge(self, batch: DataFrame) -> None:
         rows = batch.withColumn("usage_month", F.trunc("usage_date", "MM"))
         upsert_latest(self.store, DAILY_TABLE, rows, DAILY_KEY, "ingested_at", "usage_month")
         if self.monthly:
@@ -44,6 +49,10 @@ class TicketCountSink:
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.store.together():
+            self._merge(batch)
+
+    def _merge(self, batch: DataFrame) -> None:
         rows = batch.withColumn("ticket_month", F.trunc("ticket_date", "MM"))
         insert_absent(self.store, TICKET_TABLE, rows, ["ticket_id"], "ticket_month")
         touched = rows.select("customer_id", "ticket_month").distinct()
@@ -63,6 +72,10 @@ class PaymentCountSink:
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        with self.store.together():
+            self._merge(batch)
+
+    def _merge(self, batch: DataFrame) -> None:
         rows = batch.withColumn("payment_month", F.trunc("payment_date", "MM"))
         insert_absent(self.store, PAYMENT_TABLE, rows, ["payment_id"], "payment_month")
         touched = rows.select("customer_id", "payment_month").distinct()
@@ -76,12 +89,9 @@ class PaymentCountSink:
         replace_keys(self.store, PAYMENT_COUNT_TABLE, counts, ["customer_id", "payment_month"], "payment_month")
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    if any(ch in path for ch in "*?[{"):
-        return True  # a glob of feed folders or files is read as given
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    # A glob of feed folders or files is read as given.
+    return any(ch in path for ch in "*?[{") or files.is_folder(spark, path)
 
 
 def run_feed_stream(spark: SparkSession, source: str, feed: str, sink, checkpoint_location: str,
@@ -90,7 +100,7 @@ def run_feed_stream(spark: SparkSession, source: str, feed: str, sink, checkpoin
     reader = spark.readStream.schema(schemas.FEEDS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if not _is_dir(spark, source):
+    if not _is_folder(spark, source):
         # A single file: watch its folder for that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(source))
         source = os.path.dirname(source)

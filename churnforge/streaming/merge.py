@@ -2,8 +2,8 @@
 
 Only the partitions holding the incoming keys are read (a semi join on the
 partition column lets dynamic partition pruning skip the rest) and only
-those partitions are rewritten.  The merged rows are materialised before
-the overwrite, so the write never reads the files it replaces.
+those partitions are written anew.  The store shows a merge to readers once it
+is complete, so a stop within one loses nothing and it can simply be repeated.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnforge.operators.dedupe import latest_per_key
-from churnforge.sources.store import TableStore, materialize
+from churnforge.sources.store import TableStore
 
 
 def _touched(store: TableStore, table: str, rows: DataFrame, partition: str) -> DataFrame | None:
@@ -22,15 +22,11 @@ def _touched(store: TableStore, table: str, rows: DataFrame, partition: str) ->
     return store.read(table).join(F.broadcast(months), partition, "left_semi")
 
 
-def _write(store: TableStore, table: str, merged: DataFrame, partition: str) -> None:
-    store.overwrite_partitions(materialize(merged), table, [partition])
-
-
 def upsert_latest(store: TableStore, table: str, rows: DataFrame, keys: list[str], order: str, partition: str) -> None:
     """Merge ``rows`` keeping, per key, the row with the greatest ``order`` (older versions never win)."""
     existing = _touched(store, table, rows, partition)
     merged = rows if existing is None else existing.unionByName(rows.select(*existing.columns))
-    _write(store, table, latest_per_key(merged, keys + [partition], [order]), partition)
+    store.replace_partitions(latest_per_key(merged, keys + [partition], [order]), table, partition)
 
 
 def insert_absent(store: TableStore, table: str, rows: DataFrame, keys: list[str], partition: str) -> None:
@@ -38,17 +34,17 @@ def insert_absent(store: TableStore, table: str, rows: DataFrame, keys: list[str
     rows = rows.dropDuplicates(keys)
     existing = _touched(store, table, rows, partition)
     if existing is None:
-        _write(store, table, rows, partition)
+        store.replace_partitions(rows, table, partition)
         return
     new = rows.select(*existing.columns).join(existing.select(*keys), keys, "left_anti")
-    _write(store, table, existing.unionByName(new), partition)
+    store.replace_partitions(existing.unionByName(new), table, partition)
 
 
 def replace_keys(store: TableStore, table: str, rows: DataFrame, keys: list[str], partition: str) -> None:
     """Replace the rows of the keys present in ``rows``; other rows of those partitions stay."""
     existing = _touched(store, table, rows, partition)
     if existing is None:
-        _write(store, table, rows, partition)
+        store.replace_partitions(rows, table, partition)
         return
     kept = existing.join(rows.select(*keys), keys, "left_anti")
-    _write(store, table, kept.unionByName(rows.select(*existing.columns)), partition)
+    store.replace_partitions(kept.unionByName(rows.select(*existing.columns)), table, partition)

@@ -82,7 +82,7 @@ def test_ticket_merge_rerun_of_batch_changes_nothing(spark):
     first = incremental.ticket_fact_table(store)
     first_rows = first.collect()
     # A failure before the mark was written: the same batch runs again.
-    store.write(spark.createDataFrame([(0,)], "mark BIGINT"), incremental.TICKET_MARK_TABLE)
+    store.set_mark(incremental.TICKET_MARK, 0)
     incremental.merge_new_tickets(store, raw, w.clean)
     assert sorted(incremental.ticket_fact_table(store).collect()) == sorted(first_rows)
 

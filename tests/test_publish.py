@@ -1,40 +1,69 @@
-"""Stored versions of the warehouse, and quarantines that account for every row left out."""
+"""The stored warehouse: complete versions, lasting theme ids, new rows, and quarantines that account for every row left out."""
+
+import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnforge.plans.publish import VERSIONS, publish, published, stored_tables
+from churnforge.plans import publish
 from churnforge.plans.warehouse import Warehouse
+from churnforge.schemas import FEEDS
 from churnforge.sources.store import TableStore, scratch_path
 from tests.conftest import data_dir
 
 
+def ids(df, key):
+    return {r[0] for r in df.select(key).distinct().collect()}
+
+
 @pytest.fixture(scope="module")
-def warehouse(spark):
-    return Warehouse(spark, data_dir("odd"))
+def feeds(spark):
+    """A folder with the feeds, where tests may add rows."""
+    folder = scratch_path(spark, "feeds").removeprefix("file:")
+    for name in FEEDS:
+        source, target = os.path.join(data_dir("odd"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet")
+        os.makedirs(target)
+        shutil.copy(source, os.path.join(target, "first.parquet"))
+    return folder
 
 
-def ids(df, key):
-    return {r[0] for r in df.select(key).distinct().collect()}
+def test_rebuild_keeps_ids_takes_new_rows_and_switches_at_the_end(spark, feeds, monkeypatch):
+    root = scratch_path(spark, "warehouse")
+    first = publish.rebuild_warehouse(spark, feeds, root).collect()
+    assert [r["table_name"] for r in first] == list(publish.TABLES)
+    assert {r["table_name"] for r in first if r["quarantined_records"] is not None} == {n for n, feed in publish.TABLES.items() if feed}
+    store = TableStore(spark, root)
+    themes = {r["theme_name"]: r["theme_id"] for r in store.read("build_complaint_themes").collect()}
+    tickets = store.read("load_support_tickets").count()
+
+    # A made-up ticket whose theme comes first in the alphabet, and one of a customer that nobody knows.
+    feed = spark.read.schema(FEEDS["support_ticket"]).parquet(os.path.join(feeds, "support_ticket.parquet"))
+    known = store.read("build_dim_customers").first()["customer_id"]
+    new = feed.limit(2).withColumn("ticket_id", 10**12 + F.monotonically_increasing_id()).withColumn("complaint_type", F.lit(" aaa access"))
+    new = new.withColumn("customer_id", F.when(F.col("ticket_id") == 10**12, known).otherwise("nobody"))
+    new.coalesce(1).write.mode("append").parquet(os.path.join(feeds, "support_ticket.parquet"))
+
+    # A run that stops before its last table changes nothing for readers.
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "snapshot", property(lambda w: 1 / 0))
+        with pytest.raises(ZeroDivisionError):
+            publish.publish(spark, feeds, root)
+    assert store.versions() == [1] and store.read("load_support_tickets").count() == tickets
+
+    publish.publish(spark, feeds, root)
+    again = {r["theme_name"]: r["theme_id"] for r in store.read("build_complaint_themes").collect()}
+    assert again == themes | {"Aaa Access": max(themes.values()) + 1}
+    assert store.read("load_support_tickets").count() == tickets + 1
+    assert store.read("quarantine_log").filter(f"record_id = '{10**12 + 1}'").first()["broken_column"] == "customer_id"
+    assert TableStore(spark, root, version=1).read("load_support_tickets").count() == tickets
+    assert [p for p in store.read("build_customer_monthly_snapshot").inputFiles() if "snapshot_month=" not in p] == []
 
 
-def test_every_ticket_and_payment_is_loaded_or_quarantined(warehouse):
-    w = warehouse
-    assert ids(w.tickets, "ticket_id") | ids(w.quarantined_tickets, "ticket_id") == ids(w.feed("support_ticket"), "ticket_id")
-    assert ids(w.payments, "payment_id") | ids(w.quarantined_payments, "payment_id") == ids(w.feed("payment_attempt"), "payment_id")
-    assert w.quarantined_subscribers.filter("broken_rules = ''").isEmpty()
-
-
-def test_readers_see_the_latest_complete_version(spark, warehouse):
-    root = scratch_path(spark, "published")
-    counts = {r["table_name"]: r["n_rows"] for r in publish(warehouse, root).collect()}
-    assert counts == {name: table.count() for name, table in stored_tables(warehouse).items()}
-    first = published(spark, root)
-    # A later version whose job stopped before it was complete.
-    TableStore(spark, f"{root}/99999999T000000-stopped").write(warehouse.dim.limit(1), "dim_customers")
-    assert published(spark, root).root == first.root
-    publish(warehouse, root)
-    again = published(spark, root)
-    assert again.root > first.root and TableStore(spark, root).read(VERSIONS).count() == 2
-    assert again.read("dim_customers").exceptAll(warehouse.dim).isEmpty()
-    assert again.read("customer_monthly_snapshot").agg(F.count("*")).first()[0] == counts["customer_monthly_snapshot"]
+def test_every_record_is_loaded_or_logged(spark):
+    w = Warehouse(spark, data_dir("odd"))
+    log = w.quarantine_log.filter("broken_column = 'customer_id'")
+    for feed, fact, key in [("support_ticket", w.tickets, "ticket_id"), ("payment_attempt", w.payments, "payment_id"), ("survey_reply", w.surveys, "survey_id")]:
+        logged = {int(r) for r in ids(log.filter(F.col("feed") == feed), "record_id")}
+        assert not logged & ids(fact, key)
+        assert logged | ids(fact, key) == ids(w.feed(feed), key)
