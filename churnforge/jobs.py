@@ -24,6 +24,10 @@ from churnforge.sources.store import TableStore, scratch_path
 from churnforge.streaming import feeds as streaming
 
 
+#: The evening before the extract day: what a fresh warehouse is filled with before it is refreshed.
+FIRST_MARK = dt.datetime(2026, 5, 31, 22, tzinfo=dt.timezone.utc)
+
+
 def _wh(spark: SparkSession, base: str) -> Warehouse:
     return Warehouse.open(spark, base)
 
@@ -32,7 +36,7 @@ def _wh(spark: SparkSession, base: str) -> Warehouse:
 
 def land_subscriber_extract(spark: SparkSession, base: str) -> DataFrame:
     w = _wh(spark, base)
-    return landing.land_subscriber_extract(w.feed("subscriber_raw"))[0]
+    return w.current
 
 
 def land_subscriber_csv(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -98,6 +102,17 @@ def rebuild_warehouse(spark: SparkSession, base: str, root: str | None = None) -
     return publish.rebuild_warehouse(spark, base, root or scratch_path(spark, "warehouse"))
 
 
+def refresh_warehouse(spark: SparkSession, base: str, root: str | None = None, mark: dt.datetime = FIRST_MARK) -> DataFrame:
+    """Take newly arrived rows into the warehouse under ``root``; how each table grew.
+
+    Without ``root``, a fresh warehouse is filled with the rows from before ``mark`` first.
+    """
+    if root is None:
+        root = scratch_path(spark, "warehouse")
+        publish.publish(spark, base, root, before=dict.fromkeys(FEEDS, int(mark.timestamp()) * 1_000_000))
+    return publish.refresh_warehouse(spark, base, root)
+
+
 def load_survey_replies(spark: SparkSession, base: str) -> DataFrame:
     return _wh(spark, base).surveys
 
@@ -144,7 +159,9 @@ def snapshot_restatements(spark: SparkSession, base: str, root: str | None = Non
     """Store the risk tiers as published on the extract day and as they are with all late rows, and compare the two versions."""
     w = _wh(spark, base)
     store = TableStore(spark, root or scratch_path(spark, "restatements"))
-    store.write(snapshot.risk_tier_decile(Warehouse(spark, base, w.as_of, until=w.as_of).risk_scores), "risk_tiers")
+    day = incremental.day_start_micros(w.as_of)
+    on_time = Warehouse(spark, base, w.as_of, before=dict.fromkeys(("usage_daily", "support_ticket", "payment_attempt"), day))
+    store.write(snapshot.risk_tier_decile(on_time.risk_scores), "risk_tiers")
     published = TableStore(spark, store.root, max(store.versions()))
     store.write(snapshot.risk_tier_decile(w.risk_scores), "risk_tiers")
     return snapshot.snapshot_restatements(published.read("risk_tiers"), store.read("risk_tiers"))

@@ -70,16 +70,13 @@ def payment_status(col: F.Column) -> F.Column:
 
 def load_payment_attempts(payments_raw: DataFrame, clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Payment fact (one row per attempt of a known customer, status normalised) and its quarantine."""
-    payments = payments_raw.dropDuplicates(["payment_id"]).withColumn("status_raw", F.col("status"))
-    payments = payments.withColumn("status", payment_status(F.col("status_raw")))
+    payments = payments_raw.dropDuplicates(["payment_id"])
     customers = clean.select("customer_id")
     known = payments.join(customers, "customer_id", "left_semi")
-    unknown = payments.join(customers, "customer_id", "left_anti").withColumn(
-        "quarantine_reason", F.lit("unknown customer")
-    )
-    bad_status = known.filter(F.col("status").isNull()).withColumn("quarantine_reason", F.lit("bad status"))
-    quarantine = unknown.unionByName(bad_status)
-    return known.select(*PAYMENT_COLUMNS), quarantine
+    unknown = payments.join(customers, "customer_id", "left_anti").withColumn("quarantine_reason", F.lit("unknown customer"))
+    status = payment_status(F.col("status"))
+    bad_status = known.filter(status.isNull()).withColumn("quarantine_reason", F.lit("bad status"))
+    return known.withColumn("status", status).select(*PAYMENT_COLUMNS), unknown.unionByName(bad_status)
 
 
 def survey_engagement(csat: F.Column, nps: F.Column) -> F.Column:
@@ -88,40 +85,36 @@ def survey_engagement(csat: F.Column, nps: F.Column) -> F.Column:
     return round_div(numerator, F.lit(4), 2, precision=5)
 
 
-def load_survey_replies(surveys_raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Survey fact: one row per answer of a known customer with a 0-100 engagement score."""
-    surveys = surveys_raw.dropDuplicates(["survey_id"]).join(clean.select("customer_id"), "customer_id", "left_semi")
-    return surveys.select(
+def load_survey_replies(surveys_raw: DataFrame, clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Survey fact (one row per answer of a known customer, with a 0-100 engagement score) and its quarantine."""
+    surveys, customers = surveys_raw.dropDuplicates(["survey_id"]), clean.select("customer_id")
+    quarantine = surveys.join(customers, "customer_id", "left_anti").withColumn("quarantine_reason", F.lit("unknown customer"))
+    return surveys.join(customers, "customer_id", "left_semi").select(
         "survey_id", "customer_id", "survey_date", "csat_score", "nps_score",
         word_initcap(F.col("survey_response")).alias("survey_response"),
         survey_engagement(F.col("csat_score"), F.col("nps_score")).alias("engagement_score"),
-    )
+    ), quarantine
 
 
-def quarantine_log(current: DataFrame, tickets_raw: DataFrame, payments_raw: DataFrame, surveys_raw: DataFrame) -> DataFrame:
-    """(feed, record_id, broken_column, customer_id) of every record that the loads reject or flag.
+def quarantine_log(subscribers: DataFrame, tickets: DataFrame, payments: DataFrame, surveys: DataFrame) -> DataFrame:
+    """(feed, record_id, broken_column, customer_id) of every record in the quarantines of the four loads.
 
-    Events of customers that no extract names are rejected; they have
-    ``customer_id`` as the broken column.  Payments without a valid status and
-    customers whose values break a rule are loaded, but flagged.
+    Events of customers that no extract names have ``customer_id`` as the broken
+    column.  Payments without a valid status and customers whose values break a
+    rule are loaded, but listed too.
     """
-    customers = current.select("customer_id").withColumn("__known", F.lit(True))
-
     def faulty(feed: str, rows: DataFrame, record: str, faults: list[tuple[str, F.Column]]) -> DataFrame:
         broken = F.filter(F.array(*(F.when(fault, F.lit(column)) for column, fault in faults)), lambda c: c.isNotNull())
         return rows.select(F.lit(feed).alias("feed"), F.col(record).cast("string").alias("record_id"), F.explode(broken).alias("broken_column"), "customer_id")
 
-    log = faulty("subscriber_raw", current, "customer_id", landing_rules())
-    unknown = ("customer_id", F.col("__known").isNull())
-    events = [
-        ("support_ticket", tickets_raw, "ticket_id", []),
-        ("payment_attempt", payments_raw, "payment_id", [("status", payment_status(F.col("status")).isNull())]),
-        ("survey_reply", surveys_raw, "survey_id", []),
-    ]
-    for feed, rows, record, more in events:
-        marked = rows.dropDuplicates([record]).join(customers, "customer_id", "left")
-        log = log.union(faulty(feed, marked, record, [unknown, *more]))
-    return log
+    unknown = ("customer_id", F.col("quarantine_reason") == "unknown customer")
+    bad_status = ("status", payment_status(F.col("status")).isNull())
+    return (
+        faulty("subscriber_raw", subscribers, "customer_id", landing_rules())
+        .union(faulty("support_ticket", tickets, "ticket_id", [unknown]))
+        .union(faulty("payment_attempt", payments, "payment_id", [unknown, bad_status]))
+        .union(faulty("survey_reply", surveys, "survey_id", [unknown]))
+    )
 
 
 def apply_survey_engagement(clean: DataFrame, surveys: DataFrame, usage_scores: DataFrame) -> DataFrame:

@@ -143,7 +143,7 @@ def ingestion_cuts(rows: DataFrame, fractions: list[float]) -> list[int]:
 def snapshot_rows(dim: DataFrame, clean: DataFrame, usage_raw: DataFrame, tickets_raw: DataFrame,
                   payments_raw: DataFrame, as_of: dt.date = snapshot.AS_OF) -> DataFrame:
     """Snapshot rows before the decile tier, from raw usage, ticket and payment rows."""
-    engagement = usage.build_engagement_monthly(usage.rollup_usage_monthly(usage.dedupe_usage_daily(usage_raw), clean))
+    engagement = usage.build_engagement_monthly(usage.rollup_usage_monthly(usage.usage_by_month(usage.dedupe_usage_daily(usage_raw)), clean))
     tickets = facts.load_support_tickets(tickets_raw, clean, facts.build_complaint_themes(tickets_raw))[0]
     payments = facts.load_payment_attempts(payments_raw, clean)[0]
     spine = snapshot.build_snapshot_spine(dim, as_of)

@@ -28,13 +28,11 @@ def broken_rules(rules) -> F.Column:
     return F.concat_ws(",", *[F.when(cond, F.lit(name)) for name, cond in rules])
 
 
-def land_subscriber_extract(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current row per customer (greatest extracted_at) and the quarantine of rule-breaking rows.
+def land_subscriber_extract(raw: DataFrame) -> DataFrame:
+    """Current row per customer (greatest extracted_at); rows that break value rules stay."""
+    return latest_per_key(raw, ["customer_id"], ["extracted_at"])
 
-    Returns ``(current, quarantine)``; invalid rows stay in ``current`` and
-    also appear in ``quarantine`` with a ``broken_rules`` column.
-    """
-    current = latest_per_key(raw, ["customer_id"], ["extracted_at"])
-    flagged = current.withColumn("broken_rules", broken_rules(landing_rules()))
-    quarantine = flagged.filter(F.col("broken_rules") != "")
-    return current, quarantine
+
+def rule_breaking(current: DataFrame) -> DataFrame:
+    """The landed rows that break value rules, with a ``broken_rules`` column."""
+    return current.withColumn("broken_rules", broken_rules(landing_rules())).filter("broken_rules <> ''")

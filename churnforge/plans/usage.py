@@ -75,9 +75,14 @@ def with_growth_rate(monthly: DataFrame) -> DataFrame:
     return monthly.withColumn("usage_growth_rate", growth)
 
 
-def rollup_usage_monthly(daily_current: DataFrame, clean: DataFrame) -> DataFrame:
+def usage_by_month(daily_current: DataFrame) -> DataFrame:
+    """Monthly usage per customer from current seat-days (no growth or recency yet)."""
+    return customer_days_to_months(daily_to_customer_days(daily_current))
+
+
+def rollup_usage_monthly(months: DataFrame, clean: DataFrame) -> DataFrame:
     """Monthly usage per customer with growth and the customer's last-login recency."""
-    monthly = with_growth_rate(customer_days_to_months(daily_to_customer_days(daily_current)))
+    monthly = with_growth_rate(months)
     recency = clean.select("customer_id", "last_login_days_ago")
     return monthly.join(recency, "customer_id", "left").select(*MONTHLY_COLUMNS)
 

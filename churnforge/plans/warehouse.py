@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from churnforge.functions.dates import utc_date
 from churnforge.operators.dedupe import latest_per_key
 from churnforge.plans import cleaning, facts, landing, monthly, snapshot, usage
-from churnforge.schemas import EVENT_DATE_COLUMN, FEEDS
+from churnforge.schemas import ARRIVAL_COLUMN, EVENT_DATE_COLUMN, FEEDS
 from churnforge.sources import files
 from churnforge.sources.feeds import feed_path, read_feed
 from churnforge.sources.store import TableStore, scratch_path
@@ -30,15 +30,15 @@ class Warehouse:
     """Lazily built tables of the churn warehouse over the raw feeds in ``base``."""
 
     def __init__(self, spark: SparkSession, base: str, as_of: dt.date = snapshot.AS_OF, store: TableStore | None = None,
-                 until: dt.date | None = None):
+                 before: dict[str, int] | None = None):
         """Tables go to ``store``, monthly ones by month; without it, to a folder of this session's own.
 
-        With ``until``, events that were ingested on that day (UTC) or later are left out.
+        ``before`` leaves out a feed's rows that arrived at a time or later (epoch microseconds, by feed).
         """
         self.spark = spark
         self.base = base
         self.as_of = as_of
-        self.until = until
+        self.before = before or {}
         self.lasting = store is not None
         self.store = store or TableStore(spark, scratch_path(spark, "warehouse"))
 
@@ -58,9 +58,7 @@ class Warehouse:
 
     def feed(self, name: str) -> DataFrame:
         rows = read_feed(self.spark, self.base, name)
-        if self.until and "ingested_at" in rows.columns:
-            rows = rows.filter(F.col("ingested_at") < F.lit(dt.datetime.combine(self.until, dt.time(), dt.timezone.utc)))
-        return rows
+        return rows.filter(F.col(ARRIVAL_COLUMN[name]) < F.timestamp_micros(F.lit(self.before[name]))) if name in self.before else rows
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -69,21 +67,29 @@ class Warehouse:
         for name, day in EVENT_DATE_COLUMN.items():
             column = F.col(day) if dict(self.feed(name).dtypes)[day] == "date" else utc_date(F.col(day))
             dates.append(self.feed(name).select(column))
-        return self._table("calendar_dimension", monthly.calendar_dimension(dates))
+        return self._table("calendar_dimension", monthly.calendar_dimension(dates + self._stored_days()))
 
-    # -- customers -------------------------------------------------------
-    @cached_property
-    def landed(self) -> tuple[DataFrame, DataFrame]:
-        return landing.land_subscriber_extract(self.feed("subscriber_raw"))
+    def _stored_days(self) -> list[DataFrame]:
+        """Dates that the calendar spans besides those of the feeds."""
+        return []
+
+    def _records(self, feed: str) -> DataFrame:
+        """The records of an event feed to load."""
+        return self.feed(feed)
 
+    def _fact(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """A stored table of events, one row for each ``key``."""
+        return self._table(name, rows)
+
+    # -- customers -------------------------------------------------------
     @cached_property
     def current(self) -> DataFrame:
-        return self._table("land_subscriber_extract", self.landed[0])
+        return self._table("land_subscriber_extract", landing.land_subscriber_extract(self.feed("subscriber_raw")))
 
     @cached_property
     def quarantined_subscribers(self) -> DataFrame:
         """Current customer rows that break value rules, with the rules' names."""
-        return self.landed[1]
+        return landing.rule_breaking(self.current)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -104,33 +110,50 @@ class Warehouse:
         known = self.store.read(name) if self.store.exists(name) else None
         return self._table(name, facts.build_complaint_themes(self.feed("support_ticket"), known))
 
+    @cached_property
+    def loaded_tickets(self) -> tuple[DataFrame, DataFrame]:
+        return facts.load_support_tickets(self._records("support_ticket"), self.clean, self.themes)
+
+    @cached_property
+    def loaded_payments(self) -> tuple[DataFrame, DataFrame]:
+        return facts.load_payment_attempts(self._records("payment_attempt"), self.clean)
+
+    @cached_property
+    def loaded_surveys(self) -> tuple[DataFrame, DataFrame]:
+        return facts.load_survey_replies(self._records("survey_reply"), self.clean)
+
     @cached_property
     def tickets(self) -> DataFrame:
-        return self._table("load_support_tickets", facts.load_support_tickets(self.feed("support_ticket"), self.clean, self.themes)[0])
+        return self._fact("load_support_tickets", self.loaded_tickets[0], "ticket_id")
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._table("load_payment_attempts", facts.load_payment_attempts(self.feed("payment_attempt"), self.clean)[0])
+        return self._fact("load_payment_attempts", self.loaded_payments[0], "payment_id")
+
+    @cached_property
+    def surveys(self) -> DataFrame:
+        return self._fact("load_survey_replies", self.loaded_surveys[0], "survey_id")
 
     @cached_property
     def quarantined_tickets(self) -> DataFrame:
         """Tickets that the fact leaves out, with the reason."""
-        return facts.load_support_tickets(self.feed("support_ticket"), self.clean, self.themes)[1]
+        return self._table("quarantined_tickets", self.loaded_tickets[1])
 
     @cached_property
     def quarantined_payments(self) -> DataFrame:
         """Payment attempts of unknown customers or without a valid status, with the reason."""
-        return facts.load_payment_attempts(self.feed("payment_attempt"), self.clean)[1]
+        return self._table("quarantined_payments", self.loaded_payments[1])
 
     @cached_property
-    def surveys(self) -> DataFrame:
-        return self._table("load_survey_replies", facts.load_survey_replies(self.feed("survey_reply"), self.clean))
+    def quarantined_surveys(self) -> DataFrame:
+        """Survey answers that the fact leaves out, with the reason."""
+        return self._table("quarantined_surveys", self.loaded_surveys[1])
 
     @cached_property
     def quarantine_log(self) -> DataFrame:
         """Every record that the loads reject or flag, by the column that is wrong."""
-        feeds = (self.feed(name) for name in ("support_ticket", "payment_attempt", "survey_reply"))
-        return self._table("quarantine_log", facts.quarantine_log(self.current, *feeds))
+        log = facts.quarantine_log(self.quarantined_subscribers, self.quarantined_tickets, self.quarantined_payments, self.quarantined_surveys)
+        return self._table("quarantine_log", log)
 
     @cached_property
     def engagement(self) -> DataFrame:
@@ -151,9 +174,15 @@ class Warehouse:
         by_month = current.withColumn("usage_month", F.trunc("usage_date", "MM"))
         return self._table("dedupe_usage_daily", by_month, "usage_month").drop("usage_month")
 
+    @cached_property
+    def usage_months(self) -> DataFrame:
+        """Usage by customer and month, without what depends on other months or tables."""
+        months = usage.usage_by_month(self.usage_current)
+        return self._table("usage_months", months, "usage_month") if self.lasting else months
+
     @cached_property
     def usage_monthly(self) -> DataFrame:
-        return self._table("rollup_usage_monthly", usage.rollup_usage_monthly(self.usage_current, self.clean), "usage_month")
+        return self._table("rollup_usage_monthly", usage.rollup_usage_monthly(self.usage_months, self.clean), "usage_month")
 
     @cached_property
     def engagement_monthly(self) -> DataFrame:

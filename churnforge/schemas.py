@@ -83,6 +83,9 @@ EVENT_DATE_COLUMN = {
     "churn_prediction": "scored_at",
 }
 
+# When each row came in.
+ARRIVAL_COLUMN = {name: "ingested_at" for name in FEEDS} | {"subscriber_raw": "extracted_at", "churn_prediction": "scored_at"}
+
 # Natural keys of the raw feeds (rows equal in these are copies or versions).
 FEED_KEYS = {
     "subscriber_raw": ["customer_id"],

@@ -1,5 +1,6 @@
 """The stored warehouse: complete versions, lasting theme ids, new rows, and quarantines that account for every row left out."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -32,7 +33,7 @@ def test_rebuild_keeps_ids_takes_new_rows_and_switches_at_the_end(spark, feeds,
     root = scratch_path(spark, "warehouse")
     first = publish.rebuild_warehouse(spark, feeds, root).collect()
     assert [r["table_name"] for r in first] == list(publish.TABLES)
-    assert {r["table_name"] for r in first if r["quarantined_records"] is not None} == {n for n, feed in publish.TABLES.items() if feed}
+    assert {r["table_name"] for r in first if r["quarantined_records"] is not None} == {n for n in publish.LOADED_FEED}
     store = TableStore(spark, root)
     themes = {r["theme_name"]: r["theme_id"] for r in store.read("build_complaint_themes").collect()}
     tickets = store.read("load_support_tickets").count()
@@ -67,3 +68,24 @@ def test_every_record_is_loaded_or_logged(spark):
         logged = {int(r) for r in ids(log.filter(F.col("feed") == feed), "record_id")}
         assert not logged & ids(fact, key)
         assert logged | ids(fact, key) == ids(w.feed(feed), key)
+
+
+def test_refreshing_ends_where_a_rebuild_does(spark, feeds):
+    root, whole = scratch_path(spark, "warehouse"), scratch_path(spark, "warehouse")
+    mark = int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    store = publish.publish(spark, feeds, root, before=dict.fromkeys(FEEDS, mark))
+    first = store.read("build_complaint_themes").collect()
+    grown = {r["table_name"]: r for r in publish.refresh_warehouse(spark, feeds, root).collect()}
+    full = publish.publish(spark, feeds, whole)
+    for name in (*publish.TABLES, "quarantine_log"):
+        got, want = store.read(name), full.read(name)
+        if "theme_id" in want.columns:
+            got, want = got.drop("theme_id"), want.drop("theme_id")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty(), name
+    assert set(first) <= set(store.read("build_complaint_themes").collect())
+    assert all(r["rows_after"] == r["rows_before"] + r["inserted_rows"] - r["deleted_rows"] for r in grown.values())
+    assert grown["load_support_tickets"]["inserted_rows"] > 0
+
+    versions = store.versions()
+    again = publish.refresh_warehouse(spark, feeds, root).collect()
+    assert store.versions() == versions and {(r["inserted_rows"], r["deleted_rows"]) for r in again} == {(0, 0)}
