@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,9 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements that never hold the article's text.
-_SKIPPED = frozenset(
-    "head title script style noscript template svg iframe object canvas audio video nav header footer aside form button select textarea dialog menu".split()
-)
+_SKIPPED = frozenset("head title script style noscript template svg iframe object canvas audio video button select textarea".split())
+# Those that frame an article, as long as it isn't inside them.
+_FRAMES = frozenset("nav header footer aside form dialog menu".split())
+# What may stand in a page's head; anything else ends it.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements whose content is text up to their own end tag.
 _RAW = frozenset("script style title textarea noscript iframe".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -31,46 +34,60 @@ _BLOCKS = frozenset(
     "address article blockquote body br caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Open elements that each tag ends.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_ENDS = {"a": {"a"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _ENDS_P = _BLOCKS - {"br", "caption", "td", "th", "tr", "tbody", "thead", "tfoot", "html", "body"}
-# Words in class, id or role that mark what isn't part of an article.
-_ASIDE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|adsense|sponsor(?:ed)?|promo(?:tion)?|banner"
-    r"|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|topbar|toolbar|share|sharing|social|widget|pagination|pager)(?:$|[\s_-])"
+# Words that mark what isn't part of an article, where a class, id or role consists of them and of the neutral ones.
+_ASIDE = frozenset(
+    "ad ads advert adverts advertisement adsense sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb"
+    " breadcrumbs sidebar footer masthead topbar toolbar share sharing social widget pagination pager".split()
 )
 # Those of parts that can be long prose.
-_REMARKS = re.compile(
-    r"(?:^|[\s_-])(?:cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|comments?|disqus|respond|related|recommended)(?:$|[\s_-])"
+_REMARKS = frozenset(
+    "cookie cookies consent gdpr notice popup modal newsletter subscribe comment comments disqus respond related recommended".split()
+)
+_NEUTRAL = frozenset(
+    "area bar block bottom box buttons container content form global left links list main page post posts primary right secondary section site"
+    " slot thread top unit wrap wrapper".split()
 )
-# Labels that say what a part has or lacks, not what it is.
-_LAYOUT = re.compile(r"(?<!\S)(?:has|with|no|without)[_-]\S+")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Characters from which a text counts as prose wherever it stands.
-_PROSE = 80
+# Elements that say that their text is prose.
+_PROSE = _HEADINGS | frozenset("blockquote p pre".split())
 _ARTICLE = frozenset(("article", "main"))
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.DOTALL)
-_LABELS = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# As in browsers, a quote counts only after an equals sign, and what is never closed goes on to the end of the page.
+_TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
+    re.DOTALL,
+)
+_LABELS = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 
 class _Node:
     __slots__ = ("aside", "chars", "children", "density", "link_chars", "link_tags", "name", "parent", "tags")
 
-    def __init__(self, name: str, parent: _Node | None, aside: re.Pattern | None = None):
+    def __init__(self, name: str, parent: _Node | None, aside: frozenset | None = None):
         self.name, self.parent, self.children, self.aside = name, parent, [], aside
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
-def _aside(attributes: str) -> re.Pattern | None:
+def _aside(name: str, attributes: str) -> frozenset | None:
     """The words that mark an element as no part of an article, if any do."""
-    labels = [_LAYOUT.sub("", "".join(m.groups("")).lower()) for m in _LABELS.finditer(attributes)]
-    return next((words for words in (_REMARKS, _ASIDE) if any(map(words.search, labels))), None)
+    for words in (_REMARKS, _ASIDE):
+        for kind, *values in _LABELS.findall(attributes):
+            if kind.lower() == "id" and (name in _HEADINGS or name == "section"):
+                continue  # names the topic
+            for label in "".join(values).lower().split():
+                parts = set(re.split("[_-]+", label))
+                if parts & words and parts <= _ASIDE | _REMARKS | _NEUTRAL:
+                    return words
+    return None
 
 
 def _tree(page: str) -> _Node:
     """Elements and texts of a page, without elements that never hold an article."""
     root = here = _Node("body", None)
+    opened: Counter[str] = Counter()  # open elements by name, so that none is looked for in vain
     skipped: list[str] = []  # open elements inside one that is left out, itself first
     at = 0
     while at < len(page):
@@ -88,12 +105,15 @@ def _tree(page: str) -> _Node:
             if name in skipped:
                 del skipped[len(skipped) - 1 - skipped[::-1].index(name) :]
                 continue
-            node = here
-            while node.parent and node.name != name:
-                node = node.parent
-            if node.parent:  # ends what was left open inside it too
-                here, skipped = node.parent, []
+            if opened[name]:  # ends what was left open inside it too
+                while here.name != name:
+                    opened[here.name] -= 1
+                    here = here.parent
+                opened[name] -= 1
+                here, skipped = here.parent, []
             continue
+        if skipped == ["head"] and name not in _IN_HEAD:
+            skipped = []
         if skipped and skipped[-1] in _ENDS.get(name, {"p"} if name in _ENDS_P else ()):
             skipped.pop()
         if name in _RAW and not attributes.endswith("/"):
@@ -114,16 +134,27 @@ def _tree(page: str) -> _Node:
             continue
         ends = _ENDS.get(name, frozenset()) | ({"p"} if name in _ENDS_P else frozenset())
         node = here
-        while ends and node.parent and node.name not in ends and (node.name not in _BLOCKS or node.name == "p"):
-            node = node.parent
+        if any(opened[e] for e in ends):
+            while node.parent and node.name not in ends and (node.name not in _BLOCKS or node.name == "p"):
+                node = node.parent
         if node.parent and node.name in ends:
-            here = node.parent
-        node = _Node(name, here, _aside(attributes))
+            while here is not node.parent:
+                opened[here.name] -= 1
+                here = here.parent
+        framing = name in _FRAMES and not (name == "header" and _inside_article(here))
+        node = _Node(name, here, _FRAMES if framing else _aside(name, attributes))
         here.children.append(node)
+        opened[name] += 1
         here = node
     return root
 
 
+def _inside_article(node: _Node | None) -> bool:
+    while node and node.name not in _ARTICLE:
+        node = node.parent
+    return node is not None
+
+
 def _in_order(root: _Node) -> list[_Node]:
     """All nodes, parents before their children."""
     nodes, stack = [], [root]
@@ -154,22 +185,44 @@ def _measure(nodes: list[_Node]) -> None:
             node.density = max(0.0, node.chars / max(node.tags, 1) * math.log(max(ratio, 1.0)) / math.log(max(base, 1.0) + 1))
 
 
+def _holders(nodes: list[_Node], names: frozenset) -> set[_Node]:
+    """Nodes with an element of these names inside them."""
+    found = set()
+    for node in nodes:
+        if node.name in names:
+            node = node.parent
+            while node and node not in found:
+                found.add(node)
+                node = node.parent
+    return found
+
+
 def _without_asides(root: _Node) -> list[_Node]:
-    """Nodes of the page without the parts that their labels mark as no article.
+    """Nodes of the page without the parts that are marked as no article.
 
-    A part with most of the page's text is no such part: its label speaks of the
-    layout.  Comments and notices can be longer than the article, so they go
-    first and must hold nearly everything to stay.  Short ones never stay.
+    A mark speaks of the layout, not of the part, where the article is inside:
+    a part around an <article> or <main> stays.  So do parts with paragraphs that make
+    up most of the text, alone or together, unless they stand beside such an element.
+    Comments and notices can be longer than the article, so they must hold nearly everything to stay.
     """
     nodes = _in_order(root)
-    for aside, share in ((_REMARKS, 0.95), (_ASIDE, 0.6)):
-        if any(n.aside is aside for n in nodes):
+    for kind, share in ((_REMARKS, 0.95), (_FRAMES, 0.6), (_ASIDE, 0.6)):
+        if any(n.aside is kind for n in nodes):
             _measure(nodes)
-            least = max(share * (root.chars - root.link_chars), _PROSE)
+            around, prose = _holders(nodes, _ARTICLE), _holders(nodes, _PROSE)
+            plain = lambda n: n.chars - n.link_chars
+            least = share * plain(root)
+            marked = [n for n in nodes if n.aside is kind and n not in around]
+            likely = [n for n in marked if n in prose and (not around or _inside_article(n))]
+            large = {n for n in likely if plain(n) > least}
+            rest, covered = set(likely) - large, set()
+            for node in nodes:
+                if node.parent in rest or node.parent in covered:
+                    covered.add(node)
+            kept = set(likely) if sum(plain(n) for n in rest - covered) > least else large
+            gone = set(marked) - kept
             for node in nodes:
-                node.children = [
-                    c for c in node.children if isinstance(c, str) or c.aside is not aside or c.chars - c.link_chars > least
-                ]
+                node.children = [c for c in node.children if isinstance(c, str) or c not in gone]
             nodes = _in_order(root)
     _measure(nodes)
     return nodes
@@ -190,15 +243,15 @@ def _pieces(children: list[_Node | str]) -> Iterator[list[_Node | str]]:
         yield run
 
 
-def _is_heading(piece: list[_Node | str]) -> bool:
-    return not isinstance(piece[0], str) and piece[0].name in _HEADINGS
+def _is_one_of(piece: list[_Node | str], names: frozenset) -> bool:
+    return not isinstance(piece[0], str) and piece[0].name in names
 
 
 def _beside(children: list[_Node | str], near: bool, least: float) -> list[list[_Node | str]]:
     """The pieces beside the densest node that belong to the article.
 
-    Those are dense ones and prose; right beside that node, short texts and
-    headings too, and further up headings.  Mere links never belong to it.
+    Those are dense ones, paragraphs and headings, and right beside that node
+    any other text.  Mere links never belong to it.
     """
     kept = []
     for piece in _pieces(children):
@@ -206,7 +259,7 @@ def _beside(children: list[_Node | str], near: bool, least: float) -> list[list[
         chars = sum(len(c.strip()) if isinstance(c, str) else c.chars for c in piece)
         plain = chars - sum(c.link_chars for c in inner)
         dense = len(piece) == 1 and bool(inner) and inner[0].density >= least
-        if chars and (dense or (2 * plain > chars and (near or _is_heading(piece) or plain >= _PROSE))):
+        if chars and (dense or (2 * plain > chars and (near or _is_one_of(piece, _PROSE)))):
             kept.append(piece)
     return kept
 
@@ -227,7 +280,7 @@ def _article(nodes: list[_Node]) -> list[_Node]:
         at = next(k for k, c in enumerate(up.children) if c is below)
         before += reversed(_beside(up.children[:at], below is best, least))
         after += _beside(up.children[at + 1 :], below is best, least)
-    while after and _is_heading(after[-1]):  # what it heads was left out
+    while after and _is_one_of(after[-1], _HEADINGS):  # what it heads was left out
         after.pop()
     whole = _Node("body", None)
     for piece in [*reversed(before), [best], *after]:

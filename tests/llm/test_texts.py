@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,40 @@ def test_wrappers_named_after_other_parts_keep_the_article(label):
     assert [t for t in lines if t != "Our site"] == texts
 
 
+def test_marks_that_only_look_like_other_parts_lose_nothing():
+    texts = _paragraphs(10, 6)
+    body = "<h1>A title</h1>" + _tagged(texts[:2]) + "<h2 id=related-work>Related work</h2>" + _tagged(texts[2:4])
+    body += f"<section id=share-prices>{_tagged(texts[4:5])}</section><section id='notice-period'>{_tagged(texts[5:])}</section>"
+    lines = ["A title", *texts[:2], "Related work", *texts[2:]]
+    widgets = "<main>" + "".join(f"<div class=block-widget><p>{t}</p></div>" for t in texts) + "</main>"
+    lead = f"<article><header><h1>A title</h1><p>The lead.</p></header>{_tagged(texts)}</article>"
+    pages = {
+        f"<body><article>{body}</article></body>": lines,
+        f"<body><div>{body}</div></body>": lines,
+        widgets: texts,
+        f"<p>One <img alt=Bob's> two.</p>{_tagged(texts)}<p>It's three.</p>": ["One two.", *texts, "It's three."],
+        f"<form action=/><div>{_tagged(texts)}</div></form>": texts,
+        f"<body><nav><a href=/>Home</a><div>{_tagged(texts)}</div></body>": ["Home", *texts],  # the menu never ends
+        f"<body><nav><a href=/>Home</a><article>{_tagged(texts)}</article></body>": texts,
+        f"<head><title>x</title><body><article>{_tagged(texts)}</article></body>": texts,
+        lead: ["A title", "The lead.", *texts],
+        f"<body><p>Short start.</p><div><div>{_tagged(texts)}</div></div><p>Short end.</p></body>": ["Short start.", *texts, "Short end."],
+    }
+    for page, want in pages.items():
+        assert main_text(page).split("\n") == want, page[:200]
+
+
+def test_time_grows_with_the_page_only():
+    def seconds(page):
+        start = time.perf_counter()
+        main_text(page)
+        return time.perf_counter() - start
+
+    for piece in ("<a title='x>it's ", "<img alt=\"", "<b <b ", "<!-- x ", "<p>a</p><a b='", "<b><p>a</p></i>"):
+        seconds(piece * 100)
+        assert seconds(piece * 80_000) < 20 * max(seconds(piece * 10_000), 0.02), piece
+
+
 def test_long_comments_are_no_article():
     texts = _paragraphs(10, 2)
     assert main_text(f"<div><div>{_tagged(texts)}</div><div class=comments>{_tagged(_paragraphs(50, 12))}</div></div>").split("\n") == texts
