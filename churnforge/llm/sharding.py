@@ -28,7 +28,7 @@ def document_bytes(text_col: str = "text", overhead: int = 16) -> Column:
     return (F.coalesce(F.octet_length(text_col), F.lit(0)) + overhead).cast("long")
 
 
-def _number_of(column: str, low: str | None, high: str | None) -> Column:
+def _number_of(column: Column, low: str | None, high: str | None) -> Column:
     """A string as a number in the same order, from the bytes after what all values share."""
     shared = len(os.path.commonprefix([(low or "").encode(), (high or "").encode()]))
     after = F.substring(F.encode(F.coalesce(column, F.lit("")), "UTF-8"), shared + 1, 6)
@@ -89,19 +89,35 @@ def _weighted_cuts(points: DataFrame, shares: DataFrame) -> dict[int, int]:
     return {row[0]: row[2] for row in rows}
 
 
+def _with_groups(docs: DataFrame, shards: int, text_col: str, labels: tuple[str, ...]) -> DataFrame:
+    """Add ``__group`` to documents whose text occurs again: the place of the group's least row, and whether it may be cut.
+
+    Only groups of more bytes than a shard should have may be.
+    """
+    size = document_bytes(text_col)
+    text = F.xxhash64(text_col)
+    groups = docs.groupBy(text.alias("__text")).agg(F.count("*").alias("n"), F.sum(size).alias("size"), F.min(F.struct(*labels)).alias("place"))
+    target = (docs.agg(F.sum(size)).first()[0] or 0) / shards
+    groups = groups.filter("n > 1").select("__text", F.struct("place", (F.col("size") > target).alias("cut")).alias("__group"))
+    return docs.withColumn("__text", text).join(materialize(groups), "__text", "left").drop("__text")
+
+
 def _coordinates(docs: DataFrame, text_col: str, labels: tuple[str, ...]) -> dict[str, Column]:
     """Where a document lies: each dimension scaled to 20 bits, and what orders documents at the same place."""
+    grouped = F.col("__group").isNotNull()
     size = document_bytes(text_col)
     both = lambda values: [f(x).alias(f"{n}_{c}") for c, x in values.items() for n, f in (("low", F.min), ("high", F.max))]
     ends = docs.agg(F.count("*"), *both({c: F.col(c) for c in labels})).first()
-    raw = {c: _number_of(c, ends[f"low_{c}"], ends[f"high_{c}"]) for c in labels} | {"length": F.log2(size)}
+    label = lambda c: F.when(grouped, F.col(f"__group.place.{c}")).otherwise(F.col(c))
+    raw = {c: _number_of(label(c), ends[f"low_{c}"], ends[f"high_{c}"]) for c in labels} | {"length": F.log2(size)}
     extent = docs.agg(*both(raw)).first()
     places = {}
     for i, (c, x) in enumerate(raw.items()):
         low, high = extent[f"low_{c}"] or 0.0, extent[f"high_{c}"] or 0.0
         places[f"__d{i}"] = ((x - low) * (((1 << 20) - 1) / (high - low)) if high > low else F.lit(0)).cast("long")
     crc = F.crc32(F.encode(F.coalesce(text_col, F.lit("")), "UTF-8"))
-    return places | {"__size": size, "__crc": crc, "__shuffle": F.xxhash64(*docs.columns)}
+    row = F.xxhash64(*(c for c in docs.columns if c != "__group"))
+    return places | {"__size": size, "__crc": crc, "__shuffle": F.when(grouped & ~F.col("__group.cut"), F.xxhash64(text_col)).otherwise(row)}
 
 
 def assign_shards(
@@ -110,12 +126,12 @@ def assign_shards(
     """``docs`` with ``shard``, 0 to ``shards`` - 1, of near equal bytes.
 
     Dimensions are the string columns ``labels`` (null as the empty string) and
-    the length of the text (null: none).  Documents at the same place are cut
-    by a hash of their text and then of the whole row, so a group of any size
-    can be divided and equal texts mostly stay together; rows equal in every
-    column share a shard.  A column named shard is replaced.
+    the length of the text (null: none).  Equal texts share a shard: they lie
+    where the least of their rows does.  Only where they are more than a shard's
+    bytes are they cut, by a hash of the whole row; rows equal in every column
+    stay together even then.  A column named shard is replaced.
     """
-    docs = docs.drop("shard")
+    docs = _with_groups(docs.drop("shard"), shards, text_col, labels)
     columns = _coordinates(docs, text_col, labels)
     names = [c for c in columns if c.startswith("__d")]
     points = materialize(docs.select(*(x.alias(c) for c, x in columns.items())))
@@ -142,11 +158,11 @@ def assign_shards(
             tree += [Node(node.first, middle, node.left, node.left), Node(middle, node.last, node.right, node.right)]
             open_ += [k for k in (node.left, node.right) if tree[k].last - tree[k].first > 1]
     shard = F.get(F.array(*(F.lit(node.first) for node in tree)), _leaf(tree, names, depth))
-    return docs.withColumns(columns).withColumn("shard", shard).drop(*columns)
+    return docs.withColumns(columns).withColumn("shard", shard).drop(*columns, "__group")
 
 
 def number_in_shards(sharded: DataFrame, n_rows: int) -> DataFrame:
-    """Add ``slot``: 0, 1, ... without gaps in every shard, in the order of a hash."""
-    order = F.xxhash64(*sharded.columns, F.lit(7))
-    ordered = sharded.withColumn("__order", order)
+    """Add ``slot``: 0, 1, ... without gaps in every shard, in the order of a hash; a column of that name is replaced."""
+    sharded = sharded.drop("slot")
+    ordered = sharded.withColumn("__order", F.xxhash64(*sharded.columns, F.lit(7)))
     return with_sum_before(ordered, "shard", hashed_run("__order", n_rows), "__order", F.lit(1), "slot").drop("__order")

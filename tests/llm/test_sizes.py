@@ -93,3 +93,13 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     key = lambda r: (r["doc_id"], r["text"], r["shard"], r["slot"])
     assert sorted(map(key, even)) == sorted(map(key, again))
     assert assign_shards(docs.limit(0), 7).count() == 0
+
+
+def test_equal_texts_share_a_shard_unless_they_fill_one(spark):
+    rows = [(k, prose(k, 30)) for k in range(300)] + [(300 + k, prose(k % 40, 30)) for k in range(120)] + [(500 + k, "one and the same") for k in range(900)]
+    got = number_in_shards(assign_shards(documents(spark, rows).withColumn("slot", F.lit("x")), 6), len(rows)).collect()
+    shards = {}
+    for r in got:
+        shards.setdefault(r["text"], set()).add(r["shard"])
+    assert len(shards.pop("one and the same")) > 1 and {len(s) for s in shards.values()} == {1}
+    assert sorted(r["slot"] for r in got if r["shard"] == 0) == list(range(sum(r["shard"] == 0 for r in got)))
