@@ -11,10 +11,9 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnforge.plans import (
-    approx, descriptive, diagnostic, generators, incremental, landing, model, monthly, predictive,
+    approx, descriptive, diagnostic, generators, incremental, model, monthly, predictive,
     prescriptive, publish, quality, risk, scoring, snapshot, training,
 )
 from churnforge.plans.warehouse import Warehouse

@@ -5,7 +5,6 @@ from decimal import Decimal
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from churnforge.operators.ranking import with_ntile_by_counts
 from churnforge.operators.selection import lower_median
