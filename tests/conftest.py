@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -26,3 +27,15 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="module")
+def feeds(spark):
+    """A folder with the odd feeds, each a folder of files, where tests may add rows."""
+    from churnforge.schemas import FEEDS
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in FEEDS:
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+        shutil.copy(os.path.join(data_dir("odd"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet", "first.parquet"))
+    return folder

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,17 +17,6 @@ def ids(df, key):
     return {r[0] for r in df.select(key).distinct().collect()}
 
 
-@pytest.fixture(scope="module")
-def feeds(spark):
-    """A folder with the feeds, where tests may add rows."""
-    folder = scratch_path(spark, "feeds").removeprefix("file:")
-    for name in FEEDS:
-        source, target = os.path.join(data_dir("odd"), f"{name}.parquet"), os.path.join(folder, f"{name}.parquet")
-        os.makedirs(target)
-        shutil.copy(source, os.path.join(target, "first.parquet"))
-    return folder
-
-
 def test_rebuild_keeps_ids_takes_new_rows_and_switches_at_the_end(spark, feeds, monkeypatch):
     root = scratch_path(spark, "warehouse")
     first = publish.rebuild_warehouse(spark, feeds, root).collect()
