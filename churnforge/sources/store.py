@@ -28,6 +28,9 @@ from pyspark.sql.types import StructType
 from churnforge.sources import files
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
@@ -53,10 +56,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
     Used where later steps must see exactly one evaluation (range bounds,
-    generated ids) and before overwriting a table the plan reads from.
+    generated ids) and before overwriting a table the plan reads from.  The
+    shuffle files behind ``df`` are freed once it is stored, so a job of many
+    steps needs disk for its largest step, not for all of them.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
