@@ -19,7 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnforge.llm.set_join import COUNTERS, counted, counter_of, possible_pairs, prefixes, total_counts, verified
+from churnforge.llm.set_join import (
+    COUNTERS,
+    as_others,
+    by_token,
+    counted,
+    counter_of,
+    leading,
+    may_match,
+    total_counts,
+    verified,
+    with_marks,
+)
 from churnforge.llm.words import LETTERS, Words, find_words, mix, signed, slices
 from churnforge.sources.store import materialize
 
@@ -102,16 +113,33 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def similar_earlier(sets: DataFrame, similarity: float) -> DataFrame:
     """(node) of every set that has a similar one at an earlier place.
 
-    ``sets`` has node, place (orderable) and tokens, rarest first.
+    ``sets`` has node, place (a struct that begins with none and id), tokens,
+    rarest first, and marks.
     """
-    earlier = lambda pairs: verified(pairs, sets, similarity).filter("o_place < place").select("node").distinct()
-    tokens = prefixes(sets, similarity)
-    row = F.struct("place", *(c for c in tokens.columns if c not in ("place", "token")))
-    lead = tokens.groupBy("token").agg(F.min(row).alias("lead")).select("token", "lead.*")
-    tokens = tokens.drop("place")
-    settled = materialize(earlier(possible_pairs(tokens, lead, similarity)))
-    rest = tokens.join(settled, "node", "left_anti")
-    return settled.union(earlier(possible_pairs(rest, tokens, similarity)))
+
+    def later(pairs: DataFrame) -> DataFrame:
+        pairs = materialize(pairs.distinct())
+        some = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+        few = materialize(sets.select("node", "place", "tokens").join(some, "node", "left_semi"))
+        last = F.when(F.col("o_place") < F.col("place"), F.col("node")).otherwise(F.col("other"))
+        return materialize(verified(pairs, few, similarity).select(last.alias("node")).distinct())
+
+    # One shuffle serves both sides of each join as long as both read the same columns and none may be null:
+    # else Spark filters nulls on one side only, and shuffles twice.
+    known = [F.coalesce(c, F.lit(0)).alias(c) for c in ("node", "mark0")]
+    heads = leading(sets.select(*known, "place.none", "place.id", "tokens"), similarity)
+    rows = by_token(heads).repartition("token")
+    first = F.min(F.struct("none", "id", *(c for c in rows.columns if c not in ("none", "id", "token")))).alias("first")
+    leads = as_others(rows.groupBy("token").agg(first).select("token", "first.*"))
+    alike = may_match(rows.columns, similarity) & (F.col("node") != F.col("o_node"))
+    after = F.struct("o_none", "o_id") <= F.struct("none", "id")
+    settled = later(rows.join(leads, "token").filter(alike & after).select("node", F.col("o_node").alias("other")))
+
+    flagged = heads.drop("none", "id").join(settled.withColumn("settled", F.lit(True)), "node", "left")
+    rows = by_token(flagged.withColumn("settled", F.col("settled").isNotNull())).repartition("token")
+    once = F.when(F.col("settled"), False).otherwise(F.col("o_settled") | (F.col("node") < F.col("o_node")))
+    pairs = rows.join(as_others(rows), "token").filter(once & may_match(rows.columns, similarity))
+    return settled.union(later(pairs.select("node", F.col("o_node").alias("other")))).distinct()
 
 
 def remove_similar_lines(
@@ -133,7 +161,8 @@ def remove_similar_lines(
     place = F.struct(F.col("id").isNull().alias("none"), "id", "text_hash", "line")
     plain = f"id {kind}, text_hash long, line int, node long"
     lines = source.mapInArrow(_lines(rarity), f"{plain}, tokens array<int>")
-    sets = materialize(lines.groupBy("node").agg(F.min(place).alias("place"), F.first("tokens").alias("tokens")))
+    sets = lines.groupBy("node").agg(F.min(place).alias("place"), F.first("tokens").alias("tokens"))
+    sets = materialize(with_marks(sets))
     later = similar_earlier(sets, similarity).withColumn("similar", F.lit(True))
     firsts = sets.select("node", "place").join(later, "node", "left")
 

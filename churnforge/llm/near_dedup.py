@@ -30,7 +30,15 @@ from pyspark.sql import functions as F
 
 from churnforge.llm.components import connected_components
 from churnforge.llm.rows import take_copies
-from churnforge.llm.set_join import possible_pairs, prefixes, rarest_first, verified, with_shared
+from churnforge.llm.set_join import (
+    by_token,
+    leading,
+    possible_pairs,
+    rarest_first,
+    verified,
+    with_marks,
+    with_shared,
+)
 from churnforge.llm.words import LETTERS, RunHashes, Words, find_words, mix, signed, slices
 from churnforge.sources.store import materialize
 
@@ -179,7 +187,7 @@ def near_duplicate_groups(
     far = materialize(far.select("bucket", "node").distinct())
     around = slots.join(far.select("bucket").distinct(), "bucket", "left_semi").select("node").distinct()
     near = materialize(with_shared(rarest_first(sets.join(around, "node", "left_semi"))))
-    tokens = materialize(prefixes(near.join(groups, "node"), similarity, mark_words=8))
+    tokens = materialize(by_token(leading(with_marks(near.join(groups, "node"), 8), similarity)))
     rest = tokens.join(far.select("node").distinct(), "node", "left_semi")
     links = materialize(links.union(verified(possible_pairs(rest, tokens, similarity), sets, similarity)))
     member = (

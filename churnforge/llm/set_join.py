@@ -86,39 +86,55 @@ def _mark(word: int, words: int) -> Column:
     return F.expr(f"aggregate(tokens, 0L, (a, t) -> IF(shiftrightunsigned({place}, 6) = {word}, a ^ shiftleft(1L, {place}), a))")
 
 
-def prefixes(sets: DataFrame, similarity: float, mark_words: int = 1) -> DataFrame:
-    """``sets`` by the tokens on which they are joined: their size, and the token with its place, for tokens.
+def with_marks(sets: DataFrame, words: int = 1) -> DataFrame:
+    """Add a bitmap of each set, in ``words`` (a power of two) longs ``mark0``...
 
-    Each row has the set's bitmap too, in ``mark_words`` (a power of two) longs
-    ``mark0``...  Bitmaps tell sets apart as long as similar ones may differ in
-    fewer tokens than about half their bits: one long for lines, more for texts.
+    Bitmaps tell sets apart as long as similar ones may differ in fewer tokens
+    than about half their bits: one long for lines, more for texts.
     """
-    size = F.size("tokens")
+    return sets.select("*", *(_mark(k, words).alias(f"mark{k}") for k in range(words)))
+
+
+def leading(sets: DataFrame, similarity: float) -> DataFrame:
+    """``sets`` with their ``size`` and the ``first`` tokens on which they are joined, in place of all tokens."""
+    size = F.coalesce(F.size("tokens"), F.lit(0))
     length = (size - F.ceil(size * similarity - 1e-9) + 1).cast("int")
     rest = [c for c in sets.columns if c != "tokens"]
-    marks = [_mark(k, mark_words).alias(f"mark{k}") for k in range(mark_words)]
-    leading = sets.select(*rest, size.alias("size"), *marks, F.slice("tokens", F.lit(1), length).alias("__first"))
-    return leading.select("*", F.posexplode("__first").alias("at", "token")).drop("__first")
+    return sets.select(*rest, size.alias("size"), F.slice("tokens", F.lit(1), length).alias("first"))
 
 
-def possible_pairs(some: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
-    """(node, other) of prefixes that share a token and may be similar enough by their sizes, places and bitmaps.
+def by_token(heads: DataFrame) -> DataFrame:
+    """A row for each ``first`` token of a set: the ``token`` and its place ``at``."""
+    return heads.select("*", F.posexplode("first").alias("at", "token")).drop("first")
 
-    Where both have a ``group``, pairs within one are left out; where they have
+
+def may_match(columns: list[str], similarity: float) -> Column:
+    """Whether two prefix rows of one token (the other's columns named ``o_``) may come from similar sets.
+
+    Two sets are found by the first token that they share: what they have in
+    common then lies at or behind its place in both.  Where rows have
     ``shared``, it bounds their similarity too.
     """
-    apart = F.col("group") != F.col("o_group") if "group" in some.columns else F.col("node") != F.col("o_node")
-    others = others.select("token", *(F.col(c).alias(f"o_{c}") for c in others.columns if c != "token"))
     x, y, i, j = map(F.col, ("size", "o_size", "at", "o_at"))
-    common = F.least(i, j) + F.least(x - i, y - j)
-    if "shared" in some.columns:
+    common = F.least(x - i, y - j)
+    if "shared" in columns:
         common = F.least(common, "shared", "o_shared")
     # Every bit in which two bitmaps differ takes a token that only one of the sets has.
-    marks = [c for c in some.columns if c.startswith("mark")]
+    marks = [c for c in columns if c.startswith("mark")]
     differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"o_{c}"))) for c in marks), F.lit(0))
     least = _least_common(x, y, similarity)
-    alike = (common >= least) & (F.least(x, y) >= F.greatest(x, y) * similarity - 1e-9) & (differing <= x + y - 2 * least)
-    pairs = some.join(others, "token").filter(alike & apart)
+    return (common >= least) & (F.least(x, y) >= F.greatest(x, y) * similarity - 1e-9) & (differing <= x + y - 2 * least)
+
+
+def as_others(rows: DataFrame) -> DataFrame:
+    """``rows`` as the other side of a join on ``token``."""
+    return rows.select("token", *(F.col(c).alias(f"o_{c}") for c in rows.columns if c != "token"))
+
+
+def possible_pairs(some: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
+    """(node, other) of prefixes that share a token and may be similar enough; where both have a ``group``, only across groups."""
+    apart = F.col("group") != F.col("o_group") if "group" in some.columns else F.col("node") != F.col("o_node")
+    pairs = some.join(as_others(others), "token").filter(may_match(some.columns, similarity) & apart)
     return pairs.select("node", F.col("o_node").alias("other")).distinct()
 
 
