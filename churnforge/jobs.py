@@ -18,7 +18,7 @@ from churnforge.plans import (
 )
 from churnforge.plans.warehouse import Warehouse
 from churnforge.schemas import FEEDS
-from churnforge.sources.feeds import feed_path, read_csv, read_feed_as_stored, write_csv
+from churnforge.sources.feeds import feed_path, read_csv, stored_schemas, write_csv
 from churnforge.sources.store import TableStore, scratch_path
 from churnforge.streaming import feeds as streaming
 
@@ -503,7 +503,7 @@ def check_referential_integrity(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_schema_contract(spark: SparkSession, base: str) -> DataFrame:
-    stored = {name: read_feed_as_stored(spark, base, name) for name in FEEDS}
+    stored = {name: stored_schemas(spark, base, name) for name in FEEDS}
     return quality.check_schema_contract(spark, stored)
 
 

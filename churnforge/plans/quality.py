@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnforge import schemas
 from churnforge.functions.dates import micros_since_midnight_of, utc_date
@@ -171,7 +172,7 @@ def check_referential_integrity(feeds: dict[str, DataFrame], raw: DataFrame) ->
     return _union(frames)
 
 
-def schema_differences(name: str, actual) -> list[tuple]:
+def schema_differences(name: str, actual: StructType) -> list[tuple]:
     """(table, column, issue, declared type, actual type) for one table's stored schema."""
     declared = {f.name.lower(): f for f in schemas.FEEDS[name].fields}
     stored = {f.name.lower(): f for f in actual.fields}
@@ -187,12 +188,18 @@ def schema_differences(name: str, actual) -> list[tuple]:
     return out
 
 
-def check_schema_contract(spark: SparkSession, stored: dict[str, DataFrame]) -> DataFrame:
+def check_schema_contract(spark: SparkSession, stored: dict[str, list[StructType]]) -> DataFrame:
     """Columns of each raw table that are missing, undeclared or of another type than declared.
 
-    Compares schemas only (metadata), so no data is read.
+    ``stored`` has the schemas that the files of each table are stored with, so
+    one file that departs is enough to be reported.  A column is reported once:
+    for another type rather than for being missing in further files.
     """
-    rows = [r for name, df in stored.items() for r in schema_differences(name, df.schema)]
+    found = {}
+    for name, actual in stored.items():
+        differences = [row for schema in actual for row in schema_differences(name, schema)]
+        for row in sorted(differences, key=lambda row: (row[2] != "type", row[4] or "")):
+            found.setdefault((name, row[1].lower()), row)
     return spark.createDataFrame(
-        rows, "table_name STRING, column_name STRING, issue STRING, declared_type STRING, actual_type STRING"
+        list(found.values()), "table_name STRING, column_name STRING, issue STRING, declared_type STRING, actual_type STRING"
     )

@@ -7,12 +7,17 @@ surfaces as an error instead of a silent inference.
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from churnforge import schemas
+from churnforge.sources import files
+
+_FOOTERS_AT_ONCE = 32
 
 
 def feed_path(base: str, name: str) -> str:
@@ -25,9 +30,16 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(base, name))
 
 
-def read_feed_as_stored(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read a feed with the schema stored in its files (for schema contract checks)."""
-    return spark.read.parquet(feed_path(base, name))
+def stored_schemas(spark: SparkSession, base: str, name: str) -> list[StructType]:
+    """The different schemas that the files of a feed are stored with, folder columns included.
+
+    Only footers are read, one small task a file and ``_FOOTERS_AT_ONCE`` together.
+    """
+    path = feed_path(base, name)
+    reader = {"basePath": path} if files.is_folder(spark, path) else {}
+    stored = [unquote(file) for file in spark.read.parquet(path).inputFiles()]
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return list(dict.fromkeys(pool.map(lambda file: spark.read.options(**reader).parquet(file).schema, stored)))
 
 
 #: How CSV extracts are written and read: quotes are doubled, blanks and line breaks stay, and only an unquoted empty field is null.

@@ -2,14 +2,16 @@
 
 import calendar
 import datetime as dt
+import os
+import shutil
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from churnforge.plans import approx, generators, quality
+from churnforge import jobs
+from churnforge.plans import approx, generators
 from churnforge.plans.warehouse import Warehouse
-from churnforge.sources.feeds import read_feed_as_stored
 
 from tests.conftest import data_dir
 
@@ -63,17 +65,16 @@ def test_session_quantiles_rank_error(spark, sf):
             assert gap <= max(0.01 * n, 1), (r, q)
 
 
-def test_schema_contract_clean_and_broken(spark):
-    base = data_dir("sf0.001")
-    stored = {name: read_feed_as_stored(spark, base, name) for name in
-              ["subscriber_raw", "support_ticket", "payment_attempt", "survey_reply", "usage_daily", "churn_prediction"]}
-    assert quality.check_schema_contract(spark, stored).count() == 0
-    # A made-up broken ticket table: one column dropped, one added, one of another type.
-    broken = stored["support_ticket"].drop("escalated").withColumn("agent_note", F.lit("x")).withColumn(
-        "ticket_id", F.col("ticket_id").cast("string")
-    )
+def test_schema_contract_sees_one_file_that_departs(spark, feeds, tmp_path):
+    assert jobs.check_schema_contract(spark, feeds).count() == 0
+    # A made-up broken file of tickets: one column dropped, one added, one of another type.
+    tickets = os.path.join(feeds, "support_ticket.parquet")
+    rows = spark.read.parquet(tickets).limit(5).drop("escalated")
+    broken = rows.withColumn("agent_note", F.lit("x")).withColumn("ticket_id", F.col("ticket_id").cast("string"))
+    broken.coalesce(1).write.parquet(str(tmp_path / "broken"))
+    shutil.copy(next((tmp_path / "broken").glob("*.parquet")), os.path.join(tickets, "second file.parquet"))
     issues = {(r["column_name"].lower(), r["issue"], r["declared_type"], r["actual_type"]) for r in
-              quality.check_schema_contract(spark, {"support_ticket": broken}).collect()}
+              jobs.check_schema_contract(spark, feeds).collect()}
     assert issues == {
         ("escalated", "missing", "boolean", None),
         ("agent_note", "extra", None, "string"),
