@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnforge import schemas
-from churnforge.plans.usage import DAILY_KEY, customer_days_to_months, daily_to_customer_days
+from churnforge.plans.usage import DAILY_KEY, usage_by_month
 from churnforge.sources import files
 from churnforge.sources.store import TableStore
 from churnforge.streaming.merge import insert_absent, replace_keys, upsert_latest
@@ -38,8 +38,7 @@ class UsageSink:
         if self.monthly:
             touched = rows.select("customer_id", "usage_month").distinct()
             daily = self.store.read(DAILY_TABLE).join(touched, ["customer_id", "usage_month"], "left_semi")
-            months = customer_days_to_months(daily_to_customer_days(daily))
-            replace_keys(self.store, MONTHLY_TABLE, months, ["customer_id", "usage_month"], "usage_month")
+            replace_keys(self.store, MONTHLY_TABLE, usage_by_month(daily), ["customer_id", "usage_month"], "usage_month")
 
 
 class TicketCountSink:

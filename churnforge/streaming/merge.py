@@ -26,12 +26,12 @@ def upsert_latest(store: TableStore, table: str, rows: DataFrame, keys: list[str
     """Merge ``rows`` keeping, per key, the row with the greatest ``order`` (older versions never win)."""
     existing = _touched(store, table, rows, partition)
     merged = rows if existing is None else existing.unionByName(rows.select(*existing.columns))
-    store.replace_partitions(latest_per_key(merged, keys + [partition], [order]), table, partition)
+    store.replace_partitions(latest_per_key(merged, keys + [partition], [order], gather=keys), table, partition)
 
 
 def insert_absent(store: TableStore, table: str, rows: DataFrame, keys: list[str], partition: str) -> None:
     """Add the rows whose key is not yet in the table (one row per key)."""
-    rows = rows.dropDuplicates(keys)
+    rows = rows.repartition(*keys).dropDuplicates(keys)
     existing = _touched(store, table, rows, partition)
     if existing is None:
         store.replace_partitions(rows, table, partition)
