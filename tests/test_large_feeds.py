@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from churnforge.plans import usage
+from churnforge.plans import facts, usage
 from churnforge.schemas import FEEDS
 
 DAY = dt.date(2026, 3, 1)
@@ -28,3 +28,14 @@ def test_seat_days_are_shuffled_once(spark):
     assert not any("Aggregate" in line for line in plan[shuffles[-1]:])  # none holds its input before the first one
     got = {r["customer_id"]: (r["monthly_logins"], float(r["weekly_active_days"]), r["avg_session_time"], r["features_used"]) for r in months.collect()}
     assert got == {"big": (245, 0.68, 1.5, 120), "small": (1, 0.23, None, 0)}
+
+
+def test_only_rejected_payments_are_compared(spark):
+    rows = [(k, "known" if k % 5 else "nobody", DAY, 10, None if k % 7 == 0 else "Success", TIME) for k in range(50)] * 2
+    feed = spark.createDataFrame(rows, "payment_id long, customer_id string, payment_date date, amount int, status string, ingested_at timestamp")
+    rejected = facts.load_payment_attempts(feed, spark.createDataFrame([("known",)], "customer_id string"))[1]
+    plan = steps(rejected)
+    joins = [k for k, line in enumerate(plan) if "Join" in line]
+    assert not any("Aggregate" in line for line in plan[joins[0]:])
+    want = {(k, "bad status" if k % 5 else "unknown customer") for k in range(50) if k % 5 == 0 or k % 7 == 0}
+    assert sorted((r["payment_id"], r["quarantine_reason"]) for r in rejected.collect()) == sorted(want)
