@@ -158,12 +158,13 @@ def feed_coverage(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def check_referential_integrity(feeds: dict[str, DataFrame], raw: DataFrame) -> DataFrame:
     """Event rows and distinct customers per feed whose customer is in no extract."""
-    known = raw.select("customer_id").distinct()
+    known = raw.select("customer_id").distinct().withColumn("known", F.lit(True))
     frames = []
     for name in EVENT_FEEDS:
         # Counted per customer first, so that one with very many rows is a single row in the join.
+        # An anti join would be moved before the count, and sort all rows by customer.
         per_customer = feeds[name].groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-        orphans = per_customer.join(known, "customer_id", "left_anti")
+        orphans = per_customer.join(known, "customer_id", "left").filter("known IS NULL")
         frames.append(orphans.agg(
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from churnforge.plans import facts, usage
+import pytest
+
+from churnforge.plans import facts, quality, usage
 from churnforge.schemas import FEEDS
 
 DAY = dt.date(2026, 3, 1)
@@ -14,6 +16,18 @@ def steps(df):
     return df._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+@pytest.fixture()
+def shuffled_joins(spark):
+    """Joins as large tables get them."""
+    names = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 def seat_days(spark):
     rows = [("big", seat, DAY + dt.timedelta(day), 2, None if day else 3, 1.5, TIME) for seat in range(40) for day in range(3)]
     rows += [("big", 1, DAY, 7, 3, 1.5, TIME + dt.timedelta(1)), ("small", 1, DAY, 1, None, None, TIME), ("small", 1, DAY, 1, None, None, TIME)]
@@ -39,3 +53,10 @@ def test_only_rejected_payments_are_compared(spark):
     assert not any("Aggregate" in line for line in plan[joins[0]:])
     want = {(k, "bad status" if k % 5 else "unknown customer") for k in range(50) if k % 5 == 0 or k % 7 == 0}
     assert sorted((r["payment_id"], r["quarantine_reason"]) for r in rejected.collect()) == sorted(want)
+
+
+def test_orphans_are_counted_before_the_join(spark, shuffled_joins):
+    feed = spark.createDataFrame([("big",)] * 90 + [("gone",)] * 5 + [("lost",)], "customer_id string")
+    found = quality.check_referential_integrity(dict.fromkeys(quality.EVENT_FEEDS, feed), spark.createDataFrame([("big",), ("big",)], "customer_id string"))
+    assert not any("LeftAnti" in line for line in steps(found))
+    assert {tuple(r)[1:] for r in found.collect()} == {(6, 2)} and found.count() == len(quality.EVENT_FEEDS)
