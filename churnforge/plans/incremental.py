@@ -48,6 +48,9 @@ SNAPSHOT_MARK = "snapshot"
 # A late event at month m changes that month and the trailing windows of the three following months.
 AFFECTED_MONTHS_AFTER = 3
 
+# Seat usage of a customer is looked up in so many parts, as one customer may have a tenth of all rows.
+SEAT_PARTS = 16
+
 
 # -- marks -----------------------------------------------------------------------
 
@@ -172,6 +175,13 @@ def affected_keys(events: list[tuple[DataFrame, str]]) -> DataFrame:
     return keys.where(F.col("snapshot_month").isNotNull()).distinct()
 
 
+def usage_of(usage_raw: DataFrame, customers: DataFrame) -> DataFrame:
+    """Usage rows of ``customers``; a large customer's seats are dealt over ``SEAT_PARTS`` tasks."""
+    parts = customers.select("customer_id", F.explode(F.sequence(F.lit(0), F.lit(SEAT_PARTS - 1))).alias("__part"))
+    part = F.pmod(F.hash("seat_id"), F.lit(SEAT_PARTS))
+    return usage_raw.withColumn("__part", part).join(parts, ["customer_id", "__part"], "left_semi").select(*usage_raw.columns)
+
+
 class SnapshotRefresher:
     """The customer monthly snapshot kept in a store, refreshed from late rows."""
 
@@ -185,7 +195,7 @@ class SnapshotRefresher:
         feeds = {k: ingested_between(v, None, upto) for k, v in self.feeds.items()}
         dim = self.dim
         if customers is not None:
-            feeds = {k: v.join(customers, "customer_id", "left_semi") for k, v in feeds.items()}
+            feeds = {k: usage_of(v, customers) if k == "usage" else v.join(customers, "customer_id", "left_semi") for k, v in feeds.items()}
             dim = dim.join(customers, "customer_id", "left_semi")
         return snapshot_rows(dim, self.clean, feeds["usage"], feeds["tickets"], feeds["payments"], self.as_of)
 

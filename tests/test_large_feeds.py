@@ -3,8 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from churnforge.plans import facts, quality, usage
+from churnforge.plans import facts, incremental, quality, usage
 from churnforge.schemas import FEEDS
 
 DAY = dt.date(2026, 3, 1)
@@ -60,3 +61,10 @@ def test_orphans_are_counted_before_the_join(spark, shuffled_joins):
     found = quality.check_referential_integrity(dict.fromkeys(quality.EVENT_FEEDS, feed), spark.createDataFrame([("big",), ("big",)], "customer_id string"))
     assert not any("LeftAnti" in line for line in steps(found))
     assert {tuple(r)[1:] for r in found.collect()} == {(6, 2)} and found.count() == len(quality.EVENT_FEEDS)
+
+
+def test_a_large_customer_is_looked_up_in_parts(spark, shuffled_joins):
+    rows = seat_days(spark)
+    found = incremental.usage_of(rows, spark.createDataFrame([("big",)], "customer_id string"))
+    assert found.exceptAll(rows.filter("customer_id = 'big'")).count() == 0 and found.count() == 121
+    assert found.select(F.spark_partition_id()).distinct().count() > 3
