@@ -1,12 +1,14 @@
 """Near-duplicate documents and lines, against plain comparisons of all pairs."""
 
+import random
 import re
 from collections import Counter
 from itertools import combinations
 
+from churnforge.llm import line_dedup
 from churnforge.llm.line_dedup import remove_similar_lines
 from churnforge.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
-from tests.llm.rows import documents, edited, odd_texts, prose
+from tests.llm.rows import WORDS, documents, edited, odd_texts, prose
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -97,3 +99,17 @@ def test_lines_of_odd_and_empty_tables(spark):
     assert len({r["kept_text"] for r in got if r["id"] == 7}) == 1
     assert all(r["kept_text"] is None for r in got if r["id"] == 2)
     assert remove_similar_lines(documents(spark, rows).limit(0)).count() == 0
+
+
+def test_long_lines_that_differ_are_not_compared(spark, monkeypatch):
+    compared = []
+
+    def counting(pairs, *rest, verified=line_dedup.verified):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "verified", counting)
+    lines = [" ".join(random.Random(k).sample(WORDS, 150)) for k in range(60)]
+    got = remove_similar_lines(documents(spark, list(enumerate(lines)))).collect()
+    assert sorted(r["kept_text"] for r in got) == sorted(lines)
+    assert compared and sum(compared) == 0
