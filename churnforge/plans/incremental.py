@@ -144,9 +144,10 @@ def ingestion_cuts(rows: DataFrame, fractions: list[float]) -> list[int]:
 # -- snapshot refresh -------------------------------------------------------------
 
 def snapshot_rows(dim: DataFrame, clean: DataFrame, usage_raw: DataFrame, tickets_raw: DataFrame,
-                  payments_raw: DataFrame, as_of: dt.date = snapshot.AS_OF) -> DataFrame:
-    """Snapshot rows before the decile tier, from raw usage, ticket and payment rows."""
-    engagement = usage.build_engagement_monthly(usage.rollup_usage_monthly(usage.usage_by_month(usage.dedupe_usage_daily(usage_raw)), clean))
+                  payments_raw: DataFrame, as_of: dt.date = snapshot.AS_OF, usage_feed: DataFrame | None = None) -> DataFrame:
+    """Snapshot rows before the decile tier, from raw usage (rows of ``usage_feed``), ticket and payment rows."""
+    months = usage.usage_by_month(usage.dedupe_usage_daily(usage_raw, usage_feed))
+    engagement = usage.build_engagement_monthly(usage.rollup_usage_monthly(months, clean))
     tickets = facts.load_support_tickets(tickets_raw, clean, facts.build_complaint_themes(tickets_raw))[0]
     payments = facts.load_payment_attempts(payments_raw, clean)[0]
     spine = snapshot.build_snapshot_spine(dim, as_of)
@@ -197,7 +198,7 @@ class SnapshotRefresher:
         if customers is not None:
             feeds = {k: usage_of(v, customers) if k == "usage" else v.join(customers, "customer_id", "left_semi") for k, v in feeds.items()}
             dim = dim.join(customers, "customer_id", "left_semi")
-        return snapshot_rows(dim, self.clean, feeds["usage"], feeds["tickets"], feeds["payments"], self.as_of)
+        return snapshot_rows(dim, self.clean, feeds["usage"], feeds["tickets"], feeds["payments"], self.as_of, self.feeds["usage"])
 
     def build(self, mark: int) -> None:
         """Full build from the rows ingested at or before ``mark``."""

@@ -1,10 +1,12 @@
 """Feeds with many keys or one very large customer: what is shuffled, compared and held by one task stays small."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnforge.operators import dedupe
 from churnforge.plans import facts, incremental, quality, usage
 from churnforge.schemas import FEEDS
 
@@ -45,6 +47,15 @@ def test_seat_days_are_shuffled_once(spark):
     assert got == {"big": (245, 0.68, 1.5, 120), "small": (1, 0.23, None, 0)}
 
 
+def test_more_seat_days_are_gathered_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "ROWS_PER_PART", 10)
+    rows = seat_days(spark)
+    some = rows.filter("customer_id = 'small'")
+    for current, days in ((usage.dedupe_usage_daily(rows), 121), (usage.dedupe_usage_daily(some, rows), 1)):
+        assert any(re.search(r"Exchange hashpartitioning\(customer_id.*, seat_id.*, 13\)", line) for line in steps(current))
+        assert current.count() == days
+
+
 def test_only_rejected_payments_are_compared(spark):
     rows = [(k, "known" if k % 5 else "nobody", DAY, 10, None if k % 7 == 0 else "Success", TIME) for k in range(50)] * 2
     feed = spark.createDataFrame(rows, "payment_id long, customer_id string, payment_date date, amount int, status string, ingested_at timestamp")
