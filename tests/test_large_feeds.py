@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from churnforge.operators import dedupe
 from churnforge.plans import facts, incremental, quality, usage
 from churnforge.schemas import FEEDS
+from churnforge.sources.store import materialize
 
 DAY = dt.date(2026, 3, 1)
 TIME = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -56,6 +57,20 @@ def test_more_seat_days_are_gathered_in_more_parts(spark, monkeypatch):
         assert current.count() == days
 
 
+def test_growth_rates_run_as_compiled_code(spark, capsys, shuffled_joins):
+    """The JVM compiles no method of more than 8,000 bytes, and runs it many times slower; a job adds some to these."""
+    clean = spark.createDataFrame([("big", 3)], "customer_id string, last_login_days_ago int")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        months = materialize(usage.usage_by_month(seat_days(spark)))
+        usage.rollup_usage_monthly(months, clean).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 6000
+
+
 def test_only_rejected_payments_are_compared(spark):
     rows = [(k, "known" if k % 5 else "nobody", DAY, 10, None if k % 7 == 0 else "Success", TIME) for k in range(50)] * 2
     feed = spark.createDataFrame(rows, "payment_id long, customer_id string, payment_date date, amount int, status string, ingested_at timestamp")
