@@ -48,6 +48,18 @@ def test_seat_days_are_shuffled_once(spark):
     assert got == {"big": (245, 0.68, 1.5, 120), "small": (1, 0.23, None, 0)}
 
 
+def test_a_customers_seats_are_summed_together(spark):
+    current = usage.dedupe_usage_daily(seat_days(spark))
+    assert current.filter("customer_id = 'big'").select(F.spark_partition_id()).distinct().count() == 1
+
+
+def test_seat_days_are_stored_from_where_they_are_compared(spark):
+    rows = seat_days(spark)
+    stored = usage.dedupe_usage_by_month(rows)
+    assert sum("Exchange" in line for line in steps(stored)) == 1
+    assert stored.drop("usage_month").exceptAll(usage.dedupe_usage_daily(rows)).count() == 0 and stored.count() == 121
+
+
 def test_more_seat_days_are_gathered_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "ROWS_PER_PART", 10)
     rows = seat_days(spark)
