@@ -26,7 +26,8 @@ def upsert_latest(store: TableStore, table: str, rows: DataFrame, keys: list[str
     """Merge ``rows`` keeping, per key, the row with the greatest ``order`` (older versions never win)."""
     existing = _touched(store, table, rows, partition)
     merged = rows if existing is None else existing.unionByName(rows.select(*existing.columns))
-    store.replace_partitions(latest_per_key(merged, keys + [partition], [order], gather=keys), table, partition)
+    latest = latest_per_key(merged, keys + [partition], [order], gather=keys, partition=partition)
+    store.replace_partitions(latest, table, partition, placed=True)
 
 
 def insert_absent(store: TableStore, table: str, rows: DataFrame, keys: list[str], partition: str) -> None:
