@@ -51,6 +51,16 @@ def test_a_merge_that_stops_changes_nothing_and_can_be_repeated(spark, store, mo
         TableStore(spark, store.root, version=1).set_mark("m", 1)
 
 
+def test_versions_are_told_apart_by_the_months_that_changed(spark, store):
+    table = lambda values: spark.createDataFrame(values, "id long, v int, month date")
+    upsert_latest(store, "t", table([(k, 1, dt.date(2024, 1 + k % 3, 1)) for k in range(6)]), ["id"], "v", "month")
+    upsert_latest(store, "t", table([(1, 5, dt.date(2024, 2, 1))]), ["id"], "v", "month")
+    before = TableStore(spark, store.root, version=1)
+    assert [r[:2] for r in rows(before.read("t", besides=store))] == [(1, 1), (4, 1)]
+    assert [r[:2] for r in rows(store.read("t", besides=before))] == [(1, 5), (4, 1)]
+    assert store.read("t", besides=store).count() == 0 and store.read("t").count() == 6
+
+
 def test_tables_without_rows_and_appends(spark, store):
     empty = spark.createDataFrame([], "id long, month date")
     store.write(empty, "by_month", "month")
